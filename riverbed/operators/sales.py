@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.numbers import is_decimal_text, is_whole_text, two_decimal_text
 from riverbed.functions.text import unicode_strip
 from riverbed.functions.ordering import with_positions
-from riverbed.operators.zones import RAW, header_ok
+from riverbed.operators.zones import RAW, validate_dataset_files
 
 DATASET = "ventes"
 TEXT_COLUMNS = ["id_vente", "ville", "produit", "prix", "quantite"]
@@ -24,7 +24,6 @@ LINEAR_TITLE = "Rapport du pipeline Big Data"
 PARALLEL_TITLE = "Rapport final du pipeline parallele"
 CITY_SECTION = "Chiffre d'affaires par ville"
 PRODUCT_SECTION = "Chiffre d'affaires par produit"
-ACCEPTED, REJECTED = "accepted", "rejected"
 
 
 def line_is_bad(lines: DataFrame):
@@ -36,23 +35,7 @@ def sales_files(listing: DataFrame) -> DataFrame:
 
 
 def validate_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    per_file = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(line_is_bad(lines)).alias("n_bad_lines"))
-    files = sales_files(listing).join(per_file, "file_id", "left")
-    n_lines = F.coalesce(F.col("n_lines"), F.lit(0)).cast("long")
-    n_bad = F.coalesce(F.col("n_bad_lines"), F.lit(0)).cast("long")
-    reason = (F.when(F.col("header").isNull() | (n_lines == 0), F.lit("empty"))
-              .when(~header_ok(F.col("header"), F.col("dataset")), F.lit("bad_header"))
-              .when(n_bad > 0, F.lit("bad_number")))
-    return files.select(
-        "file_id", "path",
-        F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
-        reason.alias("reason"), n_lines.alias("n_lines"), n_bad.alias("n_bad_lines"))
-
-
-def accepted_lines(validation: DataFrame, lines: DataFrame) -> DataFrame:
-    ok = validation.where(F.col("status") == ACCEPTED).select("file_id")
-    return lines.join(ok, "file_id", "left_semi")
+    return validate_dataset_files(listing, lines, DATASET, line_is_bad(lines))
 
 
 def amounts(accepted: DataFrame) -> DataFrame:

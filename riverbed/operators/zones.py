@@ -80,3 +80,40 @@ def header_audit(listing: DataFrame) -> DataFrame:
     return (listing.where((F.col("zone") == RAW) & F.col("dataset").isin(list(EXPECTED_HEADERS)))
             .select("file_id", "path", "dataset", "header",
                     header_ok(F.col("header"), F.col("dataset")).alias("ok")))
+
+
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def validate_dataset_files(listing: DataFrame, lines: DataFrame, dataset: str, is_bad: Column) -> DataFrame:
+    """Accept or reject each raw file of ``dataset``: header, at least one line, no bad line.
+
+    Per-file counts are one grouped pass over the lines (partial aggregation
+    map-side, so one huge file costs one partial row per input partition);
+    lines of unlisted files fall away in the join with the listing.
+    """
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(is_bad).alias("n_bad_lines"))
+    files = (listing.where((F.col("zone") == RAW) & (F.col("dataset") == dataset))
+             .join(per_file, "file_id", "left"))
+    n_lines = F.coalesce(F.col("n_lines"), F.lit(0)).cast("long")
+    n_bad = F.coalesce(F.col("n_bad_lines"), F.lit(0)).cast("long")
+    reason = (F.when(F.col("header").isNull() | (n_lines == 0), F.lit("empty"))
+              .when(~header_ok(F.col("header"), F.col("dataset")), F.lit("bad_header"))
+              .when(n_bad > 0, F.lit("bad_number")))
+    return files.select(
+        "file_id", "path",
+        F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("status"),
+        reason.alias("reason"), n_lines.alias("n_lines"), n_bad.alias("n_bad_lines"))
+
+
+def accepted_lines(validation: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of accepted files: a semi join with the (small) accepted file ids."""
+    ok = validation.where(F.col("status") == ACCEPTED).select("file_id")
+    return lines.join(ok, "file_id", "left_semi")
+
+
+def quarantine(validation: DataFrame, path: str) -> None:
+    """Record each rejected file with its reason."""
+    (validation.where(F.col("status") == REJECTED).select("file_id", "path", "reason", "n_bad_lines")
+     .write.mode("overwrite").json(path))

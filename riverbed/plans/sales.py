@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from riverbed.operators import sales as ops
-from riverbed.operators.zones import MissingInput
+from riverbed.operators.zones import MissingInput, accepted_lines, quarantine
 from riverbed.session import work_dir
 from riverbed.sources.csv import write_csv
 from riverbed.sources.lake import path_exists, read_keyed_json, write_keyed_json, write_text_report
@@ -33,13 +33,7 @@ def _validation(spark, tables_dir):
 
 def _amounts(spark, tables_dir, validation=None):
     validation = validation if validation is not None else _validation(spark, tables_dir)
-    return ops.amounts(ops.accepted_lines(validation, lines(spark, tables_dir)))
-
-
-def quarantine(validation: DataFrame, path: str) -> None:
-    """Record each rejected file with its reason."""
-    (validation.where(F.col("status") == ops.REJECTED).select("file_id", "path", "reason", "n_bad_lines")
-     .write.mode("overwrite").json(path))
+    return ops.amounts(accepted_lines(validation, lines(spark, tables_dir)))
 
 
 def sales_validation(spark, tables_dir):
