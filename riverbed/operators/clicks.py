@@ -9,7 +9,7 @@ one partial row per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 USER_FIELD = "userId"
@@ -61,3 +61,46 @@ def users_per_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (events.where(F.col("key").isNotNull())
             .groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_clicks"), F.approx_count_distinct("key", rsd).alias("approx_users")))
+
+
+SESSION_GAP_SECONDS = 30 * 60
+SESSION_SLOT = "hour"
+
+
+def _span_seconds(start: str, end: str) -> Column:
+    """Exact seconds from ``start`` to ``end``, read from their difference, which no time zone shifts."""
+    span = F.col(end) - F.col(start)
+    return (F.extract(F.lit("DAY"), span) * F.lit(86400) + F.extract(F.lit("HOUR"), span) * F.lit(3600)
+            + F.extract(F.lit("MINUTE"), span) * F.lit(60) + F.extract(F.lit("SECOND"), span))
+
+
+def click_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, slot: str = SESSION_SLOT) -> DataFrame:
+    """Per-user sessions: a click more than ``gap_seconds`` after the user's previous click opens a new session.
+
+    The work runs in two steps so that one very active user is not sessionized in a
+    single task. First, sessions are built inside each (user, time slot) pair, the
+    slot being the click time truncated to ``slot`` (a ``date_trunc`` unit); this
+    shuffle spreads a user's clicks over their slots. Then the partial sessions of a
+    user are merged across slot boundaries. A partial session spanning
+    [first, last] opens the window [first, last + gap), so Spark's session window with
+    a per-row gap merges it with the next one exactly when the next starts within
+    the gap of its last click. This second shuffle carries sessions, not clicks.
+    """
+    clicks = events.where(F.col("key").isNotNull() & F.col("received_at").isNotNull())
+    partial = (clicks
+               .groupBy("key", F.date_trunc(slot, "received_at").alias("slot"),
+                        F.session_window("received_at", f"{int(gap_seconds)} seconds").alias("session"))
+               .agg(F.count(F.lit(1)).alias("n_clicks"),
+                    F.min("received_at").alias("first_click"),
+                    F.max("received_at").alias("last_click")))
+    reach = F.make_interval(secs=(_span_seconds("first_click", "last_click") + F.lit(int(gap_seconds)))
+                            .cast("decimal(18,6)"))
+    merged = (partial
+              .groupBy("key", F.session_window("first_click", reach).alias("session"))
+              .agg(F.sum("n_clicks").alias("n_clicks"),
+                   F.min("first_click").alias("first_click"),
+                   F.max("last_click").alias("last_click")))
+    return merged.select(
+        "key", "first_click", "last_click", "n_clicks",
+        _span_seconds("first_click", "last_click").cast("double").alias("duration_seconds"),
+    )

@@ -53,6 +53,11 @@ def click_users_approx(spark, tables_dir):
     return ops.users_per_day(ops.click_events(requests(spark, tables_dir)))
 
 
+def click_sessions(spark, tables_dir):
+    """Per-user click sessions, split where a user is idle for more than 30 minutes."""
+    return ops.click_sessions(ops.click_events(requests(spark, tables_dir)))
+
+
 def _request_stream(spark, tables_dir):
     return (spark.readStream.schema(requests(spark, tables_dir).schema)
             .option("pathGlobFilter", "click_requests.parquet").parquet(tables_dir))
@@ -100,6 +105,23 @@ SELECT request_id,
 FROM click_requests
 WHERE json_valid(body) AND json_type(body) = 'OBJECT'
 """
+CLICK_SESSIONS_SQL = f"""
+WITH ev AS (
+  SELECT e.key, r.received_at
+  FROM ({CLICK_EVENTS_SQL}) e JOIN click_requests r USING (request_id)
+  WHERE e.key IS NOT NULL AND r.received_at IS NOT NULL),
+marked AS (
+  SELECT key, received_at,
+         CASE WHEN received_at - lag(received_at) OVER w <= INTERVAL 1800 SECOND THEN 0 ELSE 1 END AS opens
+  FROM ev WINDOW w AS (PARTITION BY key ORDER BY received_at)),
+numbered AS (
+  SELECT key, received_at,
+         sum(opens) OVER (PARTITION BY key ORDER BY received_at ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM marked)
+SELECT key, min(received_at) AS first_click, max(received_at) AS last_click, count(*) AS n_clicks,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS duration_seconds
+FROM numbered GROUP BY key, session_no
+"""
 CLICKS_PER_USER_SQL = (f"SELECT key, count(*) AS count FROM ({CLICK_EVENTS_SQL}) "
                        "WHERE key IS NOT NULL GROUP BY key")
 CLICKS_GLOBAL_SQL = f"SELECT 'ALL' AS key, count(*) AS count FROM ({CLICK_EVENTS_SQL}) HAVING count(*) > 0"

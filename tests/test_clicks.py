@@ -16,6 +16,7 @@ CASES = [
     ("click_counter_stream", plans.CLICK_COUNTER_STREAM_SQL),
     ("click_count_view", plans.CLICK_COUNT_VIEW_SQL),
     ("click_end_to_end", plans.CLICK_END_TO_END_SQL),
+    ("click_sessions", plans.CLICK_SESSIONS_SQL),
 ]
 
 
@@ -62,3 +63,54 @@ def test_approx_users_error_bound(spark, tables_small):
         assert approx[d]["n_clicks"] == r["c"]
         bound = 0.05 * r["n"] if r["n"] >= 1000 else 10
         assert abs(approx[d]["approx_users"] - r["n"]) <= bound
+
+
+def py_sessions(clicks, gap_seconds):
+    """Sessions by walking each user's clicks in time order."""
+    by_user = {}
+    for key, at in clicks:
+        if key is not None:
+            by_user.setdefault(key, []).append(at)
+    out = []
+    for key, times in by_user.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > gap_seconds:
+                out.append((key, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        out.append((key, start, prev, n))
+    return sorted(out)
+
+
+def test_click_sessions_match_a_walk_over_each_user(spark):
+    import datetime as dt
+    import random
+
+    from riverbed.operators.clicks import click_sessions
+
+    # Made-up clicks: a busy user whose sessions cross hour and day boundaries, clicks
+    # exactly one gap apart, repeated times, a NULL user, and clicks around the
+    # March daylight-saving change of the session's time zone.
+    rng = random.Random(7)
+    base = dt.datetime(2024, 3, 10, 0, 50)
+    clicks = []
+    t = base
+    for _ in range(400):
+        t += dt.timedelta(seconds=rng.choice([1, 60, 600, 1799, 1800, 1801, 3600, 7200]))
+        clicks.append(("busy", t))
+    clicks += [("busy", clicks[10][1]), ("busy", clicks[10][1])]
+    clicks += [("quiet", base), ("quiet", base + dt.timedelta(seconds=1800)),
+               ("quiet", base + dt.timedelta(seconds=3600, microseconds=1)), (None, base)]
+    frame = spark.createDataFrame(clicks, "key string, received_at timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted((r.key, r.first_click, r.last_click, r.n_clicks)
+                     for r in click_sessions(frame, gap_seconds=1800).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == py_sessions(clicks, 1800)
