@@ -77,3 +77,21 @@ def with_message(averages: DataFrame) -> DataFrame:
 
 def changelog_view(averages: DataFrame) -> DataFrame:
     return with_message(averages).select(F.col("station").alias("key"), F.col("message").alias("value"))
+
+
+def station_extremes(lines: DataFrame) -> DataFrame:
+    """Per station, the lowest and highest parsed Celsius temperature and when each was read.
+
+    Only finite temperatures count: the bound ``abs(t) < Infinity`` drops both
+    infinities and NaN (Spark orders NaN above Infinity). Each extreme is the minimum
+    of a (temperature, ts, partition, offset) struct, with the temperature negated for
+    the maximum, so a tie goes to the earliest reading and repeated copies of a record
+    change nothing. Both are plain aggregates, combined map-side before the shuffle.
+    """
+    readings = with_parsed(lines).where(F.col("_ok") & (F.abs("temperature") < F.lit(float("inf"))))
+    low = F.min(F.struct(F.col("temperature").alias("celsius"), "ts", "partition", "offset"))
+    high = F.min(F.struct((-F.col("temperature")).alias("celsius"), "ts", "partition", "offset"))
+    return (readings.groupBy("station").agg(low.alias("low"), high.alias("high"))
+            .select("station",
+                    F.col("low.celsius").alias("min_celsius"), F.col("low.ts").alias("min_at"),
+                    (-F.col("high.celsius")).alias("max_celsius"), F.col("high.ts").alias("max_at")))

@@ -40,6 +40,11 @@ def weather_changelog(spark, tables_dir):
     return ops.changelog_view(weather_station_averages(spark, tables_dir))
 
 
+def weather_station_extremes(spark, tables_dir):
+    """Each station's coldest and hottest parsed reading, with the time it was read."""
+    return ops.station_extremes(lines(spark, tables_dir))
+
+
 def weather_analysis_stream(spark, tables_dir):
     """Replay the weather topic through the streaming analysis and read the changelog's latest view."""
     out = work_dir(spark, "weather-analysis")

@@ -104,3 +104,41 @@ def test_message_format(spark):
     assert got["A"] == "A : Temperature moyenne = 95.3 F , Humidite moyenne = 0.1 %"
     assert got["B"] == "B : Temperature moyenne = NaN F , Humidite moyenne = Infinity %"
     assert got["C"] == "C : Temperature moyenne = -3.0 F , Humidite moyenne = 1234567.0 %"
+
+
+def py_extremes(raw):
+    """Per station: (min, time of min, max, time of max) over finite parsed temperatures."""
+    best = {}
+    for r in raw:
+        p = py_parse(r["value"])
+        if p is None or not math.isfinite(p[1]):
+            continue
+        station, t = p[0], p[1]
+        where = (r["ts"], r["partition"], r["offset"])
+        lo, hi = best.get(station, ((t, where), (-t, where)))
+        best[station] = (min(lo, (t, where)), min(hi, (-t, where)))
+    return {s: (lo[0], lo[1][0], -hi[0], hi[1][0]) for s, (lo, hi) in best.items()}
+
+
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_station_extremes_match_python(spark, request, which):
+    tables = request.getfixturevalue(which)
+    raw = plans.lines(spark, tables).collect()
+    got = {r["station"]: (r["min_celsius"], r["min_at"], r["max_celsius"], r["max_at"])
+           for r in plans.weather_station_extremes(spark, tables).collect()}
+    assert got == py_extremes(raw)
+
+
+def test_station_extremes_on_built_rows(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1)
+    at = [t0 + dt.timedelta(hours=i) for i in range(8)]
+    # Made-up lines: ties on the extremes at different times, infinities and NaN that
+    # must not count, a repeated copy of a record, and a station with only NaN.
+    rows = [(0, 0, at[3], None, "A,10,50"), (1, 0, at[1], None, "A,10,50"), (2, 0, at[2], None, "A,-5,50"),
+            (3, 0, at[4], None, "A,Infinity,50"), (4, 0, at[5], None, "A,-Infinity,50"),
+            (5, 0, at[6], None, "A,NaN,50"), (6, 0, at[0], None, "A,-5,50"), (6, 0, at[0], None, "A,-5,50"),
+            (7, 1, at[7], None, "B,NaN,1"), (8, 1, at[7], None, "C,0x1p3,1")]
+    got = {r["station"]: tuple(r)[1:] for r in ops.station_extremes(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()}
+    assert got == {"A": (-5.0, at[0], 10.0, at[1]), "C": (8.0, at[7], 8.0, at[7])}
