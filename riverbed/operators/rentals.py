@@ -84,6 +84,19 @@ def avg_duration_per_station(trips: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("avg_duration_minutes"), F.asc_nulls_last("start_station")))
 
 
+def station_flows(trips: DataFrame) -> DataFrame:
+    """Trips and mean duration for each (start, end) station pair, busiest pair first.
+
+    Names are kept as written and NULL is a station of its own, as in the
+    per-station counts. Partial counts and sums are combined map-side, so a
+    station that starts a tenth of all trips costs one row per pair and task.
+    """
+    return (trips.groupBy("start_station", "end_station")
+            .agg(F.count(F.lit(1)).alias("nb_rentals"),
+                 F.round(F.avg("duration_minutes"), 2).alias("avg_duration_minutes"))
+            .orderBy(F.desc("nb_rentals"), F.asc_nulls_last("start_station"), F.asc_nulls_last("end_station")))
+
+
 def rentals_per_hour(trips: DataFrame) -> DataFrame:
     return (trips.groupBy(F.hour("start_time").alias("start_hour"))
             .agg(F.count(F.lit(1)).alias("nb_rentals"))

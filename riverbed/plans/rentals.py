@@ -47,6 +47,10 @@ def avg_duration_per_station(spark, tables_dir):
     return ops.avg_duration_per_station(trips(spark, tables_dir))
 
 
+def rentals_station_flows(spark, tables_dir):
+    return ops.station_flows(trips(spark, tables_dir))
+
+
 def rentals_per_hour(spark, tables_dir):
     return ops.rentals_per_hour(trips(spark, tables_dir))
 
@@ -107,6 +111,9 @@ RENTALS_PER_STATION_SQL = ("SELECT start_station, count(*) AS nb_rentals FROM re
                            "ORDER BY nb_rentals DESC, start_station")
 AVG_DURATION_PER_STATION_SQL = ("SELECT start_station, round(avg(duration_minutes), 2) AS avg_duration_minutes "
                                 "FROM rentals GROUP BY start_station ORDER BY 2 DESC NULLS LAST, 1")
+RENTALS_STATION_FLOWS_SQL = ("SELECT start_station, end_station, count(*) AS nb_rentals, "
+                             "round(avg(duration_minutes), 2) AS avg_duration_minutes FROM rentals "
+                             "GROUP BY 1, 2 ORDER BY 3 DESC, 1 NULLS LAST, 2 NULLS LAST")
 RENTALS_PER_HOUR_SQL = ("SELECT CAST(hour(start_time) AS INTEGER) AS start_hour, count(*) AS nb_rentals "
                         "FROM rentals GROUP BY 1 ORDER BY 2 DESC, 1")
 MORNING_STATIONS_SQL = ("SELECT start_station, count(*) AS nb_rentals FROM rentals "

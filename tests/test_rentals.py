@@ -11,6 +11,7 @@ CASES = [
     ("total_revenue", plans.TOTAL_REVENUE_SQL, False),
     ("rentals_per_station", plans.RENTALS_PER_STATION_SQL, True),
     ("avg_duration_per_station", plans.AVG_DURATION_PER_STATION_SQL, False),
+    ("rentals_station_flows", plans.RENTALS_STATION_FLOWS_SQL, True),
     ("rentals_per_hour", plans.RENTALS_PER_HOUR_SQL, True),
     ("morning_stations", plans.MORNING_STATIONS_SQL, True),
     ("average_age", plans.AVERAGE_AGE_SQL, False),
