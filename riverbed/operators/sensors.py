@@ -72,6 +72,21 @@ def above_mean(stats: DataFrame, minimum: float = MEAN_MINIMUM) -> DataFrame:
     return stats.where(F.col("moyenne_valeur") > F.lit(minimum))
 
 
+def hourly_profile(readings: DataFrame) -> DataFrame:
+    """Per sensor and hour of reading time: count, mean, minimum and maximum, for trend charts.
+
+    Readings without a timestamp form their own NULL hour. Partial aggregates are
+    combined map-side, so a sensor holding a tenth of all rows costs one row per
+    (sensor, hour) and task before the shuffle.
+    """
+    return readings.groupBy("capteur", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("nombre_mesures"),
+        F.avg("valeur").alias("moyenne_valeur"),
+        F.min("valeur").alias("valeur_min"),
+        F.max("valeur").alias("valeur_max"),
+    )
+
+
 def status_summary(readings: DataFrame) -> DataFrame:
     return readings.groupBy("capteur").agg(
         F.count(F.lit(1)).alias("nombre_mesures"),

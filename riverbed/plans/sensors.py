@@ -32,6 +32,10 @@ def sensors_above_mean(spark, tables_dir):
     return ops.above_mean(ops.running_stats(readings(spark, tables_dir)))
 
 
+def sensor_hourly_profile(spark, tables_dir):
+    return ops.hourly_profile(readings(spark, tables_dir))
+
+
 def sensor_status_summary(spark, tables_dir):
     return ops.status_summary(readings(spark, tables_dir))
 
@@ -48,6 +52,9 @@ SENSOR_RUNNING_STATS_SQL = ("SELECT capteur, avg(valeur) AS moyenne_valeur, min(
                             "max(valeur) AS valeur_max, count(*) AS nombre_mesures "
                             "FROM sensor_readings GROUP BY capteur")
 SENSORS_ABOVE_MEAN_SQL = f"SELECT * FROM ({SENSOR_RUNNING_STATS_SQL}) WHERE moyenne_valeur > 25"
+SENSOR_HOURLY_PROFILE_SQL = ("SELECT capteur, date_trunc('hour', \"timestamp\") AS hour, count(*) AS nombre_mesures, "
+                             "avg(valeur) AS moyenne_valeur, min(valeur) AS valeur_min, max(valeur) AS valeur_max "
+                             "FROM sensor_readings GROUP BY 1, 2")
 SENSOR_STATUS_SUMMARY_SQL = (f"SELECT capteur, count(*) AS nombre_mesures, "
                              f"count(*) FILTER (WHERE coalesce({_STATUS}, false)) AS nb_anormal, "
                              f"count(*) FILTER (WHERE valeur > 35) AS nb_above_35, avg(valeur) AS moyenne_valeur, "

@@ -8,6 +8,7 @@ CASES = [
     ("sensor_status", plans.SENSOR_STATUS_SQL),
     ("sensor_typed_alerts", plans.SENSOR_TYPED_ALERTS_SQL),
     ("sensor_running_stats", plans.SENSOR_RUNNING_STATS_SQL),
+    ("sensor_hourly_profile", plans.SENSOR_HOURLY_PROFILE_SQL),
     ("sensors_above_mean", plans.SENSORS_ABOVE_MEAN_SQL),
     ("sensor_status_summary", plans.SENSOR_STATUS_SUMMARY_SQL),
 ]
