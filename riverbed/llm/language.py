@@ -9,9 +9,10 @@ longest known n-grams, with marks at its ends.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,6 @@ MAX_DOCUMENTS = 20_000
 VOCABULARY = 60_000
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
-#: Unseen words whose evidence a task remembers.
-REMEMBERED = 200_000
 
 
 def has_letter(text: str) -> bool:
@@ -46,44 +45,31 @@ class LanguageModel:
     grams: dict[str, int]
     evidence: np.ndarray
 
-    def of_unseen(self, word: str) -> np.ndarray:
+    def rows_of_unseen(self, word: str) -> list[int]:
+        """The longest known n-grams of a word, none if not even its letters are known."""
         for length in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[g] for g in grams(word, length) if g in self.grams]
+            known = [row for row in map(self.grams.get, grams(word, length)) if row is not None]
             if known:
-                return self.evidence[known].mean(axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return known
+        return []
 
-
-class _Rows(dict):
-    """Word -> row of ``table``; rows of unseen words are worked out on first use."""
-
-    def __init__(self, model: LanguageModel):
-        super().__init__(model.words)
-        self.model = model
-        self.table = np.concatenate([model.evidence, np.zeros((REMEMBERED, len(model.languages)), np.float32)])
-        self.free = len(model.evidence)
-
-    def __missing__(self, word: str) -> int:
-        if self.free == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros((REMEMBERED, self.table.shape[1]), np.float32)])
-        self.table[self.free] = self.model.of_unseen(word)
-        self[word] = self.free
-        self.free += 1
-        return self.free - 1
-
-    def tidy(self) -> None:
-        """Forget the unseen words once there are many; called between texts."""
-        if self.free - len(self.model.evidence) > REMEMBERED:
-            self.__init__(self.model)
+    def of_text(self, text: str) -> np.ndarray:
+        words = WORD.findall(text.lower())
+        rows = [row for row in map(self.words.get, words) if row is not None]
+        total = self.evidence[rows].sum(axis=0, dtype=np.float64)
+        if len(rows) < len(words):
+            unseen = [self.rows_of_unseen(word) for word in words if word not in self.words]
+            count = np.array([len(known) for known in unseen])
+            parts = np.fromiter(chain.from_iterable(unseen), np.int64, count.sum())
+            total += (1 / np.repeat(count, count)) @ self.evidence[parts]
+        return total
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
+        counts: dict[str, Counter[str]] = defaultdict(Counter)
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-            seen = counts[lang]
-            for word in WORD.findall(text.lower()):
-                seen[word] += 1
+            counts[lang].update(WORD.findall(text.lower()))
         rows = [(lang, word, n) for lang, seen in counts.items() for word, n in seen.items()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
@@ -138,19 +124,16 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                          np.concatenate([_relative(word_counts), _relative(piece_counts)]))
 
 
-def language_scores(texts: list[str | None], model: LanguageModel, rows: _Rows) -> tuple[list[str], np.ndarray]:
+def language_scores(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
     names, scores = [], np.zeros(len(texts))
     for i, text in enumerate(texts):
         if not text or not model.languages or not has_letter(text):
             names.append(UNDETERMINED)
             continue
-        words = WORD.findall(text.lower())
-        at = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-        evidence = rows.table[at].sum(axis=0, dtype=np.float64)
+        evidence = model.of_text(text)
         best = int(evidence.argmax())
         names.append(model.languages[best])
         scores[i] = 1 / np.exp(evidence - evidence[best]).sum()
-        rows.tidy()
     return names, scores
 
 
@@ -166,9 +149,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str | Column
 
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rows = _Rows(shared.value)
         for batch in batches:
-            names, scores = language_scores(batch.to_pylist(), shared.value, rows)
+            names, scores = language_scores(batch.to_pylist(), shared.value)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
     column = F.col(text) if isinstance(text, str) else text
