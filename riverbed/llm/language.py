@@ -12,7 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ MAX_DOCUMENTS = 20_000
 VOCABULARY = 60_000
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
+HELD_COUNTS = 100_000
 
 
 def has_letter(text: str) -> bool:
@@ -66,14 +67,21 @@ class LanguageModel:
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: dict[str, Counter[str]] = defaultdict(Counter)
-        for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-            counts[lang].update(WORD.findall(text.lower()))
-        rows = [(lang, word, n) for lang, seen in counts.items() for word, n in seen.items()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
-            names=["lang", "word", "n"])
+    """Counts of words by language, sent on whenever a task holds ``HELD_COUNTS`` of them."""
+    counts: Counter[tuple[str, str]] = Counter()
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang for lang, _ in counts], pa.string()), pa.array([word for _, word in counts], pa.string()),
+             pa.array(counts.values(), pa.int64())], names=["lang", "word", "n"])
+
+    for found in batches:
+        for text, lang in zip(found["text"], found["lang"]):
+            counts.update(zip(repeat(lang.as_py()), WORD.findall(text.as_py().lower())))
+            if len(counts) > HELD_COUNTS:
+                yield batch()
+                counts.clear()
+    yield batch()
 
 
 def _relative(counts: np.ndarray) -> np.ndarray:
@@ -124,16 +132,17 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                          np.concatenate([_relative(word_counts), _relative(piece_counts)]))
 
 
-def language_scores(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
-    names, scores = [], np.zeros(len(texts))
-    for i, text in enumerate(texts):
+def language_scores(texts: Iterable[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
+    names, scores = [], []
+    for text in texts:
+        scores.append(0.0)
         if not text or not model.languages or not has_letter(text):
             names.append(UNDETERMINED)
             continue
         evidence = model.of_text(text)
         best = int(evidence.argmax())
         names.append(model.languages[best])
-        scores[i] = 1 / np.exp(evidence - evidence[best]).sum()
+        scores[-1] = 1 / np.exp(evidence - evidence[best]).sum()
     return names, scores
 
 
@@ -150,8 +159,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str | Column
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            names, scores = language_scores(batch.to_pylist(), shared.value)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+            names, scores = language_scores((text.as_py() for text in batch), shared.value)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     column = F.col(text) if isinstance(text, str) else text
     guess = "_language_guess"

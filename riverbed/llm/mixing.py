@@ -56,9 +56,9 @@ def topic_of(text: str, topics: int = TOPICS) -> int:
 @F.arrow_udf(StructType().add("topic", "integer").add("tokens", "long"))
 def _measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        texts = [t.as_py() or "" for t in batch]
-        yield pa.StructArray.from_arrays([pa.array([topic_of(t) for t in texts], pa.int32()),
-                                          pa.array([len(t.split()) for t in texts], pa.int64())], ["topic", "tokens"])
+        texts = (t.as_py() or "" for t in batch)
+        made = [{"topic": topic_of(text), "tokens": len(text.split())} for text in texts]
+        yield pa.array(made, pa.struct([("topic", pa.int32()), ("tokens", pa.int64())]))
 
 
 def with_topic(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -82,7 +82,7 @@ def _features(text: str | None, metadata: Sequence[float | None]) -> tuple[np.nd
 
 def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        made = [_features(t, m) for t, m in zip(batch["text"].to_pylist(), batch["metadata"].to_pylist())]
+        made = [_features(t.as_py(), m) for t, m in zip(batch["text"], batch["metadata"].to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [batch["label"], pa.array([b.astype(np.int32) for b, _ in made], pa.list_(pa.int32())),
              pa.array([v for _, v in made], pa.list_(pa.float64()))], names=["label", "buckets", "dense"])
