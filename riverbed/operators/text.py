@@ -17,9 +17,6 @@ MAX_LENGTH = 100
 FORBIDDEN_WORDS = ["HACK", "SPAM", "XXX"]
 CLEAN, DEAD_LETTER = "clean", "dead_letter"
 EMPTY, TOO_LONG, FORBIDDEN = "empty", "too_long", "forbidden_word"
-# Block lists up to this many words are inlined into the expression; longer
-# ones are matched by an exact join on substrings.
-INLINE_WORD_LIMIT = 5000
 
 
 def normalize(value: Column) -> Column:
@@ -70,35 +67,34 @@ def blocklist_words(blocked: DataFrame) -> DataFrame:
     return blocked.select(word.alias("word")).where(F.col("word") != "").distinct()
 
 
+def substrings(text: Column, length: int) -> Column:
+    """All substrings of one length, none if the text is shorter."""
+    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+    return (F.when(F.length(text) >= length, F.transform(starts, lambda start: F.substring(text, start, F.lit(length))))
+            .otherwise(F.array().cast("array<string>")))
+
+
 def text_blocklist_validate(messages: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Validate against a block-list table.
-
-    The distinct words are counted first. Up to ``INLINE_WORD_LIMIT`` they are
-    collected (a checked, bounded size) and inlined as a literal array. Beyond
-    that the match is an exact join: only messages that pass the empty and
-    length checks can be forbidden, so each such distinct text contributes its
-    substrings of the word lengths present (at most ``MAX_LENGTH`` starts per
-    length) and those are joined with the words.
+    """Validate against a block-list table of any size.
+
+    Only messages that pass the empty and length checks can be forbidden. Each
+    of these gives its distinct substrings of the word lengths present, at most
+    ``MAX_LENGTH`` starts per length, and these are joined with the words. Hits
+    come back by the record's partition and offset, so equal texts do not meet
+    in one task.
     """
     words = blocklist_words(blocked)
-    n_words = words.count()
-    normalized = text_normalize(messages)
-    if n_words <= INLINE_WORD_LIMIT:
-        found = [r["word"] for r in words.collect()]
-        return (_validated(normalized, contains_any(F.col("normalized"), found))
-                .select("offset", "normalized", "is_valid", "reason"))
+    normalized = messages.select("partition", "offset", "key", normalize(F.col("value")).alias("normalized"))
     # at most MAX_LENGTH distinct lengths matter, so this list is bounded
     lengths = [r["n"] for r in words.select(F.length("word").alias("n"))
                .where(F.col("n") <= MAX_LENGTH).distinct().collect()]
-    candidates = (normalized.where((F.col("normalized") != "") & (utf16_length(F.col("normalized")) <= MAX_LENGTH))
-                  .select("normalized").distinct())
-    pieces = (candidates.select("normalized", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"))
-              .where(F.length("normalized") >= F.col("n"))
-              .select("normalized", "n",
-                      F.explode(F.sequence(F.lit(1), F.length("normalized") - F.col("n") + 1)).alias("start"))
-              .select("normalized", F.substring("normalized", F.col("start"), F.col("n")).alias("word")))
-    hits = pieces.join(words, "word", "left_semi").select("normalized").distinct().withColumn("_hit", F.lit(True))
-    joined = normalized.join(hits, "normalized", "left")
+    text = F.col("normalized")
+    pieces = [substrings(text, n) for n in lengths]
+    short = normalized.where((text != "") & (utf16_length(text) <= MAX_LENGTH))
+    found = F.array_distinct(F.concat(*pieces)) if pieces else F.array().cast("array<string>")
+    hits = (short.select("partition", "offset", F.explode(found).alias("word")).join(words, "word", "left_semi")
+            .select("partition", "offset").distinct().withColumn("_hit", F.lit(True)))
+    joined = normalized.join(hits, ["partition", "offset"], "left")
     return (_validated(joined, F.coalesce(F.col("_hit"), F.lit(False)))
             .select("offset", "normalized", "is_valid", "reason"))
 

@@ -25,7 +25,12 @@ def text_validate(spark, tables_dir):
 
 
 def text_blocklist_filter(spark, tables_dir):
-    return ops.text_blocklist_validate(messages(spark, tables_dir), read_table(spark, tables_dir, "blocked_words"))
+    """Replay the message topic through the cleaner that reads the block list anew for each batch."""
+    out = work_dir(spark, "text-blocklist")
+    finish(streams.start_blocklist_cleaning(
+        spark, table_topic_stream(spark, tables_dir, "text_messages"),
+        lambda: read_table(spark, tables_dir, "blocked_words"), f"{out}/checked", f"{out}/_checkpoint", AVAILABLE_NOW))
+    return streams.read_blocklist_checked(spark, f"{out}/checked")
 
 
 def text_rejection_summary(spark, tables_dir):

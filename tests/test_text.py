@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from riverbed.operators import text as ops
 from riverbed.plans import text as plans
-from riverbed.sources.topics import TOPIC_SCHEMA
+from riverbed.sources.topics import TOPIC_SCHEMA, topic_stream
+from riverbed.streaming import text as streams
+from riverbed.streaming.runner import AVAILABLE_NOW, finish
 
 ASCII_RUN = re.compile(r"[ \t\n\x0b\f\r]+")
 CONTROL = "".join(chr(c) for c in range(0x21))
@@ -55,13 +57,47 @@ def test_blocklist_matches_python(spark, request, which):
         assert got[off]["reason"] == py_reason(py_normalize(v), words), (off, v)
 
 
-def test_blocklist_join_path_equals_inline_path(spark, tables_tiny, monkeypatch):
+@pytest.mark.parametrize("extra", [None, 0, 6000])
+def test_blocklist_of_any_size(spark, tables_tiny, extra):
     msgs = plans.messages(spark, tables_tiny)
-    words = spark.read.parquet(f"{tables_tiny}/blocked_words.parquet")
-    inline = ops.text_blocklist_validate(msgs, words)
-    monkeypatch.setattr(ops, "INLINE_WORD_LIMIT", 0)
-    joined = ops.text_blocklist_validate(msgs, words)
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    words = spark.createDataFrame([(f" filler{i}word",) for i in range(extra)] if extra else [], "word string")
+    if extra is None:
+        words = words.union(spark.createDataFrame([], "word string"))
+    else:
+        words = words.union(spark.read.parquet(f"{tables_tiny}/blocked_words.parquet").select("word"))
+    known = {w["word"].strip(CONTROL).upper() for w in words.collect()} - {""}
+    got = {r["offset"]: r["reason"] for r in ops.text_blocklist_validate(msgs, words).collect()}
+    assert got == {r["offset"]: py_reason(py_normalize(r["value"]), known) for r in msgs.collect()}
+
+
+def test_added_word_applies_to_later_batches(spark, tmp_path):
+    # Made-up messages, one file per batch; the word list grows after the first batch.
+    source, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    words = ["spam"]
+
+    def deliver(offset):
+        spark.createDataFrame([(offset, 0, None, None, "fresh eggs")], TOPIC_SCHEMA).write.mode("append").parquet(source)
+
+    def run():
+        finish(streams.start_blocklist_cleaning(
+            spark, topic_stream(spark, source), lambda: spark.createDataFrame([(w,) for w in words], "word string"),
+            f"{out}/checked", f"{out}/checkpoint", AVAILABLE_NOW))
+
+    deliver(1)
+    run()
+    words.append("Eggs")
+    deliver(2)
+    run()
+    got = {r["offset"]: r["reason"] for r in streams.read_blocklist_checked(spark, f"{out}/checked").collect()}
+    assert got == {1: None, 2: "forbidden_word"}
+
+
+def test_cleaning_restarts_without_loss_or_repeats(spark, tmp_path):
+    source, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    for offset in (1, 2):
+        spark.createDataFrame([(offset, 0, None, None, f"text {offset}")], TOPIC_SCHEMA).write.mode("append").parquet(source)
+        finish(streams.start_text_cleaning(topic_stream(spark, source), f"{out}/routed", f"{out}/checkpoint", AVAILABLE_NOW))
+    assert sorted(r["offset"] for r in streams.read_routed(spark, f"{out}/routed").collect()) == [1, 2]
 
 
 def test_normalize_rules_on_built_rows(spark):
