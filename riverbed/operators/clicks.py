@@ -1,8 +1,9 @@
 """Click counting: JSON bodies to keyed events, per-user counts, changelog parsing and latest views.
 
 Bodies are inspected with Spark's JSON functions: ``json_object_keys`` is
-NULL for anything that is not a JSON object, and ``get_json_object`` reads the
-user field as text. Counting and latest-value views are grouped aggregations
+NULL for anything that does not start as a JSON object, a strict parse refuses
+what only a lenient one accepts, and ``get_json_object`` reads the user field
+as text. Counting and latest-value views are grouped aggregations
 with map-side partial aggregation, so a hot user key (a shared guest id) costs
 one partial row per input partition.
 """
@@ -16,7 +17,19 @@ USER_FIELD = "userId"
 DEFAULT_USER = "user1"
 CLICK = "click"
 GLOBAL_KEY = "ALL"
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_strict_json(body: Column) -> Column:
+    """True for exactly one JSON value and nothing after it.
+
+    The body is parsed as the first of two array elements, the second being its
+    hash. With text after the value, the array breaks or does not end with it.
+    """
+    end = F.xxhash64(body).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(","), end, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == end), F.lit(False))
 
 
 def click_events(requests: DataFrame) -> DataFrame:
@@ -24,7 +37,7 @@ def click_events(requests: DataFrame) -> DataFrame:
     keys = F.json_object_keys("body")
     key = (F.when(F.array_contains(keys, USER_FIELD), F.get_json_object("body", f"$.{USER_FIELD}"))
            .otherwise(F.lit(DEFAULT_USER)))
-    return requests.where(keys.isNotNull()).select(
+    return requests.where(keys.isNotNull() & is_strict_json(F.col("body"))).select(
         "request_id", key.alias("key"), F.lit(CLICK).alias("value"), "received_at")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators import clicks as ops
 from riverbed.session import work_dir
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, stream_table
 from riverbed.sources.topics import table_topic_stream
 from riverbed.streaming import clicks as streams
 from riverbed.streaming.runner import AVAILABLE_NOW, finish
@@ -59,8 +59,7 @@ def click_sessions(spark, tables_dir):
 
 
 def _request_stream(spark, tables_dir):
-    return (spark.readStream.schema(requests(spark, tables_dir).schema)
-            .option("pathGlobFilter", "click_requests.parquet").parquet(tables_dir))
+    return stream_table(spark, tables_dir, "click_requests")
 
 
 def _run_producer_and_counter(spark, tables_dir):
@@ -79,12 +78,21 @@ def click_counter_stream(spark, tables_dir):
     return latest.select("key", "count", F.col("count").cast("string").alias("value"))
 
 
-def click_count_view(spark, tables_dir):
-    """Consume the count changelog topic from its first offset and serve the latest valid counts."""
+def _consumed_count_log(spark, tables_dir):
     out = work_dir(spark, "click-view")
     finish(streams.start_count_view(spark, table_topic_stream(spark, tables_dir, "click_count_log"),
                                     f"{out}/view", f"{out}/_checkpoint", trigger=AVAILABLE_NOW))
-    return streams.read_count_view(spark, f"{out}/view")
+    return f"{out}/view"
+
+
+def click_count_view(spark, tables_dir):
+    """Consume the count changelog topic from its first offset and serve each key's latest valid count."""
+    return streams.read_count_view(spark, _consumed_count_log(spark, tables_dir))
+
+
+def click_count_view_total(spark, tables_dir):
+    """The total that the consumed view serves beside its counts."""
+    return streams.read_count_total(spark, _consumed_count_log(spark, tables_dir))
 
 
 def click_end_to_end(spark, tables_dir):

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
+from riverbed.sources.tables import stream_table
+from riverbed.streaming.runner import SERVICE_TRIGGER, with_trigger
+
 TOPIC_SCHEMA = StructType([
     StructField("offset", LongType()),
     StructField("partition", IntegerType()),
@@ -22,12 +26,9 @@ TOPIC_SCHEMA = StructType([
 ])
 
 
-def topic_stream(spark: SparkSession, path: str, file_filter: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the records of a topic folder, oldest file first."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -46,5 +47,14 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def table_topic_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """A stored topic table replayed as a stream (the table's Parquet file is the topic folder)."""
-    return topic_stream(spark, tables_dir, file_filter=f"{table}.parquet")
+    """A stored topic table replayed as a stream."""
+    return stream_table(spark, tables_dir, table, TOPIC_SCHEMA)
+
+
+def start_kafka_publisher(records: DataFrame, servers: str, topic: str, checkpoint: str,
+                          trigger: str = SERVICE_TRIGGER, output_mode: str = "append") -> StreamingQuery:
+    """Publish a stream's ``key`` and ``value`` texts to a Kafka topic; a restart resumes from ``checkpoint``."""
+    writer = (records.select("key", "value").writeStream.outputMode(output_mode).format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("topic", topic)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start()

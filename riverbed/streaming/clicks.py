@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from riverbed.operators import clicks as ops
-from riverbed.streaming.runner import SERVICE_TRIGGER, use_rocksdb_state, with_trigger
+from riverbed.sources.lake import path_exists
+from riverbed.streaming.runner import SERVICE_TRIGGER, state_settings, with_trigger
 
 EVENT_SCHEMA = StructType([
     StructField("request_id", LongType()),
@@ -46,7 +47,6 @@ def event_stream(spark: SparkSession, events_out: str) -> DataFrame:
 
 def start_click_counter(spark: SparkSession, events: DataFrame, changelog_out: str, checkpoint: str,
                         trigger: str = SERVICE_TRIGGER) -> StreamingQuery:
-    use_rocksdb_state(spark)
     counts = ops.clicks_per_user(events)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +54,8 @@ def start_click_counter(spark: SparkSession, events: DataFrame, changelog_out: s
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    with state_settings(spark):
+        return with_trigger(writer, trigger).start()
 
 
 def read_changelog(spark: SparkSession, changelog_out: str) -> DataFrame:
@@ -76,7 +77,6 @@ def start_count_view(spark: SparkSession, records: DataFrame, view_out: str, che
     The state holds the greatest-offset valid record per key; each batch
     writes the keys whose latest count changed.
     """
-    use_rocksdb_state(spark)
     latest = ops.parse_counts(records).groupBy("key").agg(
         F.max_by(F.struct("offset", "count"), "offset").alias("r"))
 
@@ -86,7 +86,8 @@ def start_count_view(spark: SparkSession, records: DataFrame, view_out: str, che
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    with state_settings(spark):
+        return with_trigger(writer, trigger).start()
 
 
 VIEW_SCHEMA = StructType([
@@ -98,5 +99,13 @@ VIEW_SCHEMA = StructType([
 
 
 def read_count_view(spark: SparkSession, view_out: str) -> DataFrame:
+    """The view as it stands; empty before the first record."""
+    if not path_exists(spark, view_out):
+        return spark.createDataFrame([], "key string, count long")
     changes = spark.read.schema(VIEW_SCHEMA).parquet(view_out)
     return changes.groupBy("key").agg(F.max_by("count", "batch").alias("count"))
+
+
+def read_count_total(spark: SparkSession, view_out: str) -> DataFrame:
+    """One row with the sum of all latest counts, 0 for an empty view."""
+    return ops.total_clicks(read_count_view(spark, view_out))

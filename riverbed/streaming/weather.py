@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from riverbed.operators import weather as ops
-from riverbed.streaming.runner import SERVICE_TRIGGER, use_rocksdb_state, with_trigger
+from riverbed.streaming.runner import SERVICE_TRIGGER, state_settings, with_trigger
 
 CHANGELOG_SCHEMA = StructType([
     StructField("station", StringType()),
@@ -30,7 +30,6 @@ CHANGELOG_SCHEMA = StructType([
 
 def start_weather_analysis(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
                            trigger: str = SERVICE_TRIGGER) -> StreamingQuery:
-    use_rocksdb_state(spark)
     averages = ops.station_averages(ops.fahrenheit(ops.hot_readings(ops.weather_parse(lines))))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +37,8 @@ def start_weather_analysis(spark: SparkSession, lines: DataFrame, out: str, chec
 
     writer = (averages.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    with state_settings(spark):
+        return with_trigger(writer, trigger).start()
 
 
 def latest_messages(spark: SparkSession, out: str) -> DataFrame:

@@ -2,7 +2,10 @@ import json
 
 import pytest
 
+from riverbed.operators import clicks as ops
 from riverbed.plans import clicks as plans
+from riverbed.streaming import clicks as streams
+from riverbed.streaming.runner import AVAILABLE_NOW, finish
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -114,3 +117,33 @@ def test_click_sessions_match_a_walk_over_each_user(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == py_sessions(clicks, 1800)
+
+
+def test_only_strict_json_objects_are_events(spark):
+    # Made-up bodies: each of the first group is one valid JSON object, none of the second is.
+    good = ['{"userId":"a"}', ' { } ', '{"userId":{"x":[1,"]"]}}', '{"userId":"a, \\"end\\"]"}']
+    bad = ["{'userId':'a'}", '{"userId":"a"}xyz', '{"a":1} ]', '{"a":1},{"b":2}', '{"a":1}{"b":2}', "[1,2]", "null", "", None,
+           '{"a":NaN}', '{"a":1},"end"]']
+    rows = [(i, None, body) for i, body in enumerate(good + bad)]
+    frame = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, body string")
+    assert sorted(r["request_id"] for r in ops.click_events(frame).collect()) == list(range(len(good)))
+
+
+def test_counts_hold_digits_only(spark):
+    values = ["5", "+7", "-1", "5\n", "6\r\n", "5\u2028", " 5", "5.0", "", "12a", None, "99999999999999999999"]
+    frame = spark.createDataFrame([(i, 0, "k", v) for i, v in enumerate(values)], "offset long, partition int, key string, value string")
+    assert [r["count"] for r in ops.parse_counts(frame).orderBy("offset").collect()] == [5, 7, -1]
+
+
+def test_total_of_the_view(spark, tables_small, tmp_path):
+    assert streams.read_count_total(spark, str(tmp_path / "nothing-yet")).first()[0] == 0
+    assert plans.click_count_view_total(spark, tables_small).first()[0] == plans.click_total(spark, tables_small).first()[0]
+
+
+def test_counter_restarts_with_its_counts(spark, tmp_path):
+    out = str(tmp_path)
+    for i in (1, 2):
+        spark.createDataFrame([(i, "a", "click", None)], streams.EVENT_SCHEMA).write.mode("append").parquet(f"{out}/events")
+        finish(streams.start_click_counter(spark, streams.event_stream(spark, f"{out}/events"), f"{out}/log", f"{out}/checkpoint",
+                                           AVAILABLE_NOW))
+    assert [tuple(r) for r in streams.changelog_view(spark, f"{out}/log").collect()] == [("a", 2)]
