@@ -73,9 +73,10 @@ def two_decimal_text(value: Column) -> Column:
     """Print a number rounded half-up to 2 decimals, keeping one or two decimals.
 
     ``23500`` gives ``23500.0``, ``1234.5`` gives ``1234.5`` and ``1234.567``
-    gives ``1234.57``; there is never an exponent or digit grouping.
+    gives ``1234.57``; there is never an exponent or digit grouping. NaN and the
+    infinities print as ``NaN``, ``Infinity`` and ``-Infinity``.
     """
-    fixed = value.cast("decimal(38,2)").cast("string")
+    fixed = F.format_string("%.2f", value)
     return F.regexp_replace(fixed, r"(\.[0-9])0$", "$1")
 
 

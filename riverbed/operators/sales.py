@@ -39,16 +39,26 @@ def validate_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def amounts(accepted: DataFrame) -> DataFrame:
+    """Typed lines with their amount.
+
+    The amount multiplies doubles, so it also holds for a quantity beyond 64
+    bits, whose own column is NULL.
+    """
     prix = unicode_strip(F.col("prix")).try_cast("double")
-    quantite = unicode_strip(F.col("quantite")).try_cast("long")
+    quantite = unicode_strip(F.col("quantite"))
     return accepted.select("file_id", "line_no", "id_vente", "ville", "produit",
-                           prix.alias("prix"), quantite.alias("quantite")
-                           ).withColumn("montant", F.col("prix") * F.col("quantite"))
+                           prix.alias("prix"), quantite.try_cast("long").alias("quantite"),
+                           (prix * quantite.try_cast("double")).alias("montant"))
 
 
 def revenue_by(amounts_df: DataFrame, key: str) -> DataFrame:
-    """Revenue per exact key text, with the (file_id, line_no) of the key's first line."""
-    return amounts_df.groupBy(key).agg(
+    """Revenue per exact key text, with the (file_id, line_no) of the key's first line.
+
+    The lines are hash-aggregated by key and file; only these few rows go
+    through the minimum over pairs, for which Spark sorts.
+    """
+    per_file = amounts_df.groupBy(key, "file_id").agg(F.sum("montant").alias("montant"), F.min("line_no").alias("line_no"))
+    return per_file.groupBy(key).agg(
         F.sum("montant").alias("revenue"),
         F.min(F.struct("file_id", "line_no")).alias("first_line"))
 

@@ -75,16 +75,21 @@ def above_mean(stats: DataFrame, minimum: float = MEAN_MINIMUM) -> DataFrame:
 def hourly_profile(readings: DataFrame) -> DataFrame:
     """Per sensor and hour of reading time: count, mean, minimum and maximum, for trend charts.
 
+    Hours are those of the readings' own wall time, whatever the session's zone.
+
     Readings without a timestamp form their own NULL hour. Partial aggregates are
     combined map-side, so a sensor holding a tenth of all rows costs one row per
     (sensor, hour) and task before the shuffle.
     """
-    return readings.groupBy("capteur", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    day, hour = F.to_date("timestamp"), F.hour("timestamp")
+    start = F.col("_day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("_hour"))
+    profile = readings.groupBy("capteur", day.alias("_day"), hour.alias("_hour")).agg(
         F.count(F.lit(1)).alias("nombre_mesures"),
         F.avg("valeur").alias("moyenne_valeur"),
         F.min("valeur").alias("valeur_min"),
         F.max("valeur").alias("valeur_max"),
     )
+    return profile.select("capteur", start.alias("hour"), "nombre_mesures", "moyenne_valeur", "valeur_min", "valeur_max")
 
 
 def status_summary(readings: DataFrame) -> DataFrame:

@@ -84,13 +84,16 @@ def station_extremes(lines: DataFrame) -> DataFrame:
 
     Only finite temperatures count: the bound ``abs(t) < Infinity`` drops both
     infinities and NaN (Spark orders NaN above Infinity). Each extreme is the minimum
-    of a (temperature, ts, partition, offset) struct, with the temperature negated for
+    of a (temperature, ts) struct, with the temperature negated for
     the maximum, so a tie goes to the earliest reading and repeated copies of a record
-    change nothing. Both are plain aggregates, combined map-side before the shuffle.
+    change nothing. The lines are hash-aggregated to the earliest time of each station
+    and temperature; only these rows go through the minimum of structs, for which Spark
+    sorts.
     """
-    readings = with_parsed(lines).where(F.col("_ok") & (F.abs("temperature") < F.lit(float("inf"))))
-    low = F.min(F.struct(F.col("temperature").alias("celsius"), "ts", "partition", "offset"))
-    high = F.min(F.struct((-F.col("temperature")).alias("celsius"), "ts", "partition", "offset"))
+    readings = (with_parsed(lines).where(F.col("_ok") & (F.abs("temperature") < F.lit(float("inf"))))
+                .groupBy("station", "temperature").agg(F.min("ts").alias("ts")))
+    low = F.min(F.struct(F.col("temperature").alias("celsius"), "ts"))
+    high = F.min(F.struct((-F.col("temperature")).alias("celsius"), "ts"))
     return (readings.groupBy("station").agg(low.alias("low"), high.alias("high"))
             .select("station",
                     F.col("low.celsius").alias("min_celsius"), F.col("low.ts").alias("min_at"),

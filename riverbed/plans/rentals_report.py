@@ -1,12 +1,13 @@
 """The whole rental analysis as one SQL job over a view of the loaded trips.
 
 The trips are bound to the fixed schema once and exposed as a temporary view.
-All analyses except the distinct-rider count come out of one scan: a single
-``GROUPING SETS`` aggregation computes the overall, per-station, per-hour and
-per-age-band figures with map-side partial aggregation, and a generator turns
-each aggregated row into its report rows. The distinct riders per gender are a
-second aggregation over the same view, because a distinct count inside grouping
-sets would multiply every input row once per set before the shuffle.
+The per-station, per-hour and per-age-band figures come out of one scan: a
+single ``GROUPING SETS`` aggregation computes them with map-side partial
+aggregation, and a generator turns each aggregated row into its report rows. The
+overall figures are a global aggregation of their own, which has a row for an
+empty table too. So are the distinct riders per gender, because a distinct count
+inside grouping sets would multiply every input row once per set before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ agg AS (
          round(avg(age), 2) AS avg_age,
          count_if(start_hour BETWEEN {first} AND {last}) AS n_morning
   FROM t
-  GROUP BY GROUPING SETS ((), (start_station), (start_hour), (age_group))
+  GROUP BY GROUPING SETS ((start_station), (start_hour), (age_group))
+  UNION ALL
+  SELECT 7, NULL, NULL, NULL, count(*), round(sum(price), 2), NULL, round(avg(age), 2), NULL FROM t
 ),
 rows AS (
   SELECT r.* FROM agg

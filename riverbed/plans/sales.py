@@ -16,7 +16,7 @@ from riverbed.operators.zones import MissingInput, accepted_lines, quarantine
 from riverbed.session import work_dir
 from riverbed.sources.csv import write_csv
 from riverbed.sources.lake import path_exists, read_keyed_json, write_keyed_json, write_text_report
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, write_once
 
 
 def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,12 +75,17 @@ def _require_input(spark, tables_dir):
         raise MissingInput("no raw sales input")
 
 
-def _linear(spark, tables_dir):
+def _validated_once(spark, tables_dir, out):
+    """Validate, quarantine rejected files, and keep the accepted, typed lines for all later steps."""
     _require_input(spark, tables_dir)
-    out = work_dir(spark, "sales-linear")
-    validation = _validation(spark, tables_dir)
+    validation = write_once(_validation(spark, tables_dir), f"{out}/validation")
     quarantine(validation, f"{out}/quarantine")
-    amounts_df = _amounts(spark, tables_dir, validation)
+    return write_once(_amounts(spark, tables_dir, validation), f"{out}/amounts")
+
+
+def _linear(spark, tables_dir):
+    out = work_dir(spark, "sales-linear")
+    amounts_df = _validated_once(spark, tables_dir, out)
     write_csv(amounts_df.select(*ops.CLEANED_COLUMNS), f"{out}/cleaned", mode="overwrite")
     cities = _saved_positions(spark, amounts_df, "ville", CITY_RESULT_SCHEMA, f"{out}/revenue_by_ville")
     report = ops.linear_report(spark, cities)
@@ -99,11 +104,8 @@ def sales_report(spark, tables_dir):
 
 
 def _parallel(spark, tables_dir):
-    _require_input(spark, tables_dir)
     out = work_dir(spark, "sales-parallel")
-    validation = _validation(spark, tables_dir)
-    quarantine(validation, f"{out}/quarantine")
-    amounts_df = _amounts(spark, tables_dir, validation)
+    amounts_df = _validated_once(spark, tables_dir, out)
     cities = _saved_positions(spark, amounts_df, "ville", CITY_RESULT_SCHEMA, f"{out}/revenue_by_ville")
     products = _saved_positions(spark, amounts_df, "produit", PRODUCT_RESULT_SCHEMA, f"{out}/revenue_by_produit")
     report = ops.combined_report(spark, cities, products)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,9 +13,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
     On a cluster ``spark.checkpoint.dir`` names a shared, durable folder and is
-    used as is. Only when the session has none (a local run or a test) is a
-    fresh local folder created and registered, so that ``DataFrame.checkpoint``
-    and the jobs' work folders have a home.
+    used as is. A session in one local process may leave it out and gets a
+    fresh local folder, so that ``DataFrame.checkpoint`` and the jobs' work
+    folders have a home. On any other master a missing setting is an error,
+    because executors do not see each other's disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="riverbed-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
