@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from riverbed.llm.samples import once
+
 START, MIDDLE, END = b"<|im_start|>", b"\n", b"<|im_end|>\n"
 LEARNED_ROLE = "assistant"
-#: Bytes of text assembled at once; a longer conversation is assembled alone.
-CHUNK_BYTES = 1 << 22
+#: Bytes of text in one output buffer; a longer conversation gets a buffer of its own.
+CHUNK_BYTES = 1 << 24
+#: Bytes copied by one array of indices, which is 8 times as large.
+COPY_BYTES = 1 << 19
 
 _TURN = re.compile(rb"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
@@ -46,6 +50,12 @@ def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def pieces(ends: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Cut items, given where each ends, into runs of about ``size`` or a single larger item."""
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(ends)]
+    return [(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def assemble(roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The marked-up bytes of all turns, where each turn starts, with the end, and where each text starts."""
     n = len(roles)
@@ -58,8 +68,10 @@ def assemble(roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     for k, mark in ((0, START), (2, MIDDLE), (4, END)):
         out[segment[:, k, None] + np.arange(len(mark))] = np.frombuffer(mark, np.uint8)
     for k, at, data in ((1, role_at, role_data), (3, text_at, text_data)):
-        source = np.arange(at[0], at[-1])
-        out[source + np.repeat(segment[:, k] - at[:-1], lengths[:, k])] = data[at[0]:at[-1]]
+        shift = segment[:, k] - at[:-1]
+        for a, b in pieces(at[1:] - at[0], COPY_BYTES):
+            source = np.arange(at[a], at[b])
+            out[source + np.repeat(shift[a:b], lengths[a:b, k])] = data[at[a]:at[b]]
     return out, np.append(segment[:, 0], starts[-1]), segment[:, 3]
 
 
@@ -86,8 +98,7 @@ def _format(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for conversations in batches:
         size = pc.fill_null(pc.binary_length(conversations.flatten().field("text")), 0).to_numpy()
         ends = np.concatenate([[0], size.cumsum()])[np.cumsum(conversations.value_lengths().to_numpy())]
-        cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1).tolist(), len(conversations)]
-        parts = [_format_chunk(conversations.slice(a, b - a)) for a, b in zip(cuts, cuts[1:]) if b > a]
+        parts = [_format_chunk(conversations.slice(a, b - a)) for a, b in pieces(ends, CHUNK_BYTES)]
         yield pa.concat_arrays(parts) if parts else _format_chunk(conversations)
 
 
@@ -102,7 +113,7 @@ def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
     """
     rows = F.struct(F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
     ordered = F.transform(F.sort_array(F.collect_list(rows)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    made = turns.groupBy(F.col(key).alias("key")).agg(ordered.alias("turns")).withColumn("made", _format("turns"))
+    made = turns.groupBy(F.col(key).alias("key")).agg(ordered.alias("turns")).withColumn("made", once(_format)("turns"))
     return made.select(F.col("key").alias(key), "made.*")
 
 

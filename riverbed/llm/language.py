@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.llm.samples import once
+
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 MAX_DOCUMENTS = 20_000
@@ -164,5 +166,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str | Column
 
     column = F.col(text) if isinstance(text, str) else text
     guess = "_language_guess"
-    return (docs.withColumn(guess, predict(column))
+    return (docs.withColumn(guess, once(predict)(column))
             .withColumns({lang_pred: F.col(guess)["lang"], score: F.col(guess)["score"]}).drop(guess))

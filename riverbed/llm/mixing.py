@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverbed.llm.samples import kept
+from riverbed.llm.samples import kept, once
 
 KEPT_SHARE = 0.5
 #: Target shares are the present ones to this power: 1 keeps the mix, 0 levels it.
@@ -63,7 +63,7 @@ def _measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def with_topic(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``topic`` and ``tokens`` (words) of each whole text; columns of these names are replaced."""
-    return (docs.withColumn("_measured", _measured(F.col(text)))
+    return (docs.withColumn("_measured", once(_measured)(F.col(text)))
             .withColumns({c: F.col("_measured")[c] for c in ("topic", "tokens")}).drop("_measured"))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.samples import bounded_sample, kept
+from riverbed.llm.samples import bounded_sample, kept, once
 
 NEIGHBOURS = 20
 DIMENSIONS = 12
@@ -203,7 +203,7 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
             yield pa.StructArray.from_arrays([pa.array(within + ROUNDING), pa.array(near, pa.list_(pa.int32()))],
                                              ["within", "groups"])
 
-    wider = (queries.join(worst, F.col("id") == F.col("query_id"), "left").withColumn("reach", reach("vector", "worst"))
+    wider = (queries.join(worst, F.col("id") == F.col("query_id"), "left").withColumn("reach", once(reach)("vector", "worst"))
              .select("id", "vector", F.explode("reach.groups").alias("group"), "reach.within"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return search_all(wider).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.samples import bounded_sample
+from riverbed.llm.samples import bounded_sample, once
 
 MAX_DOCUMENTS = 12_000
 WORD_BUCKETS = 1 << 15
@@ -165,4 +165,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", meta
             yield pa.array([fitted.score(*_features(t.as_py(), v), squares)
                             for t, v in zip(texts, values.to_pylist())], pa.float64())
 
-    return docs.withColumn(score, predict(F.col(text), _metadata(metadata)))
+    return docs.withColumn(score, once(predict)(F.col(text), _metadata(metadata)))

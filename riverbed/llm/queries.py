@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riverbed.llm import chat, language, mixing, neighbours, packing, pages, quality, rules, simhash, urls
+from riverbed.llm.samples import once
 from riverbed.sources.tables import read_table
 
 #: Rows held out of training, by the remainder of the CRC-32 of their id.
@@ -57,7 +58,7 @@ def _read_back(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterat
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of turns and learned texts, read back from each formatted conversation."""
     made = chat.format_conversations(conversations)
-    return (made.withColumn("read", _read_back("formatted", "learned_start", "learned_length"))
+    return (made.withColumn("read", once(_read_back)("formatted", "learned_start", "learned_length"))
             .select("conv_id", "read.*", F.length("formatted").cast("long").alias("formatted_chars")))
 
 

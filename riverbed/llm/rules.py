@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riverbed.llm.samples import bounded_sample
+from riverbed.llm.samples import bounded_sample, once
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -75,7 +75,7 @@ def _counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``COUNTS`` of each whole text (NULL: all 0); columns of these names are replaced."""
     counted = "_counted"
-    return (docs.withColumn(counted, _counted(F.col(text)))
+    return (docs.withColumn(counted, once(_counted)(F.col(text)))
             .withColumns({c: F.col(counted)[c] for c in COUNTS}).drop(counted))
 
 

@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows for fitting models, and tables kept between steps."""
+"""Bounded samples of labelled rows, tables kept between steps, and Python functions that run once per row."""
 
 from __future__ import annotations
 
@@ -30,3 +30,12 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
     path = work_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def once(function):
+    """A Python function whose result several expressions use, without running it for each of them.
+
+    Spark copies a deterministic call into every expression and filter that
+    reads it. Declared otherwise, the call stays where it is.
+    """
+    return function.asNondeterministic()
