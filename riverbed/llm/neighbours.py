@@ -25,14 +25,17 @@ from pyspark.sql import functions as F
 from riverbed.llm.samples import bounded_sample, kept, once
 
 NEIGHBOURS = 20
-DIMENSIONS = 12
+DIMENSIONS = 16
 #: Chance that a true neighbour comes before the search stops.
-CONFIDENCE = 0.97
+CONFIDENCE = 0.95
 CELL_ROWS = 8192
 TREE_ROWS = 8192
-FIRST_CHECKED = 128
+#: A query measures this many vectors first, then ``GROWTH`` times as many each time.
+FIRST_CHECKED = 256
+GROWTH = 8
 #: Slack for rounding, where all vectors have length 1.
 ROUNDING = 1e-9
+SINGLE_ROUNDING = 1e-5
 SEED = 11
 FOUND = "query_id long, vec_id long, score double"
 
@@ -111,28 +114,34 @@ class Tree:
         return np.flatnonzero(np.repeat((gap**2).sum(axis=1) <= squared + ROUNDING, self.groups))
 
 
-def search(ids: np.ndarray, x: np.ndarray, projected: np.ndarray, query: int, q: np.ndarray, at: np.ndarray,
-           within: float, longest: float, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest of ``x`` to ``q`` and their inner products; ``within`` bounds the squared distance."""
-    far = ((projected - at)**2).sum(axis=1)
-    order = np.argsort(far)
-    far = far[order]
+def search(ids: np.ndarray, x: np.ndarray, single: np.ndarray, far: np.ndarray, query: int, q: np.ndarray, within: float, longest: float,
+           k: int, quantile: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` nearest of ``x`` to ``q`` and their inner products.
+
+    ``far`` has the squared distances between projections, and ``within``
+    bounds the squared distance of what is looked for. ``single`` holds ``x`` in
+    single precision, which tells the candidates for the exact measure.
+    """
+    left = np.flatnonzero(far <= quantile * within + ROUNDING)
     scale = longest * np.linalg.norm(q)
-    best, scores = np.zeros(0, np.int64), np.zeros(0)
-    done, step = 0, FIRST_CHECKED
-    end = int(np.searchsorted(far, quantile * within + ROUNDING, "right"))
-    while done < end:
-        upto = int(np.searchsorted(far, far[min(done + step, end) - 1] + ROUNDING, "right"))
-        rows = order[done:upto]
-        rows = rows[ids[rows] != query]
-        best, scores = np.append(best, ids[rows]), np.append(scores, (x[rows] * q).sum(axis=1))
-        first = np.lexsort((best, -scores))[:k]
-        best, scores = best[first], scores[first]
-        done, step = upto, 2 * step
-        if len(best) == k:
-            worst = max(0.0, 2 - 2 * scores[-1] / scale)
-            end = min(end, int(np.searchsorted(far, quantile * worst + ROUNDING, "right")))
-    return best, scores
+    slack, short = SINGLE_ROUNDING * scale, q.astype(np.float32)
+    best, scores, least, step = np.zeros(0, np.int64), np.zeros(0), -np.inf, FIRST_CHECKED
+    while len(left):
+        distance = far[left]
+        ring = distance <= (np.partition(distance, step)[step] + ROUNDING if len(left) > step else np.inf)
+        rows = left[ring]
+        found = single[rows] @ short
+        near = (found >= least - slack) & (ids[rows] != query)
+        best, scores = np.append(best, rows[near]), np.append(scores, found[near])
+        if len(best) >= k:
+            least = np.partition(scores, -k)[-k]
+            best, scores = best[scores >= least - slack], scores[scores >= least - slack]
+            within = min(within, max(0.0, 2 - 2 * (least - slack) / scale))
+        left = left[~ring & (distance <= quantile * within + ROUNDING)]
+        step *= GROWTH
+    exact = (x[best] * q).sum(axis=1)  # equal vectors get equal scores, which a matrix product does not promise
+    first = np.lexsort((ids[best], -exact))[:k]
+    return ids[best][first], exact[first]
 
 
 def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding: str = "embedding",
@@ -179,8 +188,10 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
         if data.num_rows and asked.num_rows:
             ids, x, q = data["id"].to_numpy(), matrix(data["vector"]), matrix(asked["vector"])
             projected, points = projection.of_vectors(x), projection.of_queries(q)
+            single, size = x.astype(np.float32), (projected**2).sum(axis=1)
             for query, one, at, within in zip(asked["id"].to_numpy(), q, points, asked["within"].to_numpy()):
-                best, scores = search(ids, x, projected, query, one, at, within, longest, k, quantile)
+                far = size + at @ at - 2 * (projected @ at)
+                best, scores = search(ids, x, single, far, query, one, within, longest, k, quantile)
                 found.append((np.full(len(best), query), best, scores))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
