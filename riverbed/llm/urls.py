@@ -1,9 +1,9 @@
 """URL filtering by path templates, learned for each host from labelled pages.
 
 The first levels of the paths under a host form a tree. A segment with a digit
-is variable. Another one is a branch of its own only while it has enough pages
-and its share of good labels differs from that of its siblings; all other
-branches merge into a wildcard. A template whose smoothed share of good labels
+is variable. Another one is a branch of its own only if it has enough pages and
+its share of good labels differs from that of its siblings so clearly that the
+verdict does too; all other branches merge into a wildcard. A template whose smoothed share of good labels
 is low is rejected with all its pages. Given rules for hosts and paths come
 first.
 """
@@ -67,7 +67,7 @@ def segments(place: Column, levels: int = LEVELS) -> Column:
     return F.transform(parts, lambda x: F.when(x.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(x))
 
 
-def _apart(branches: DataFrame) -> DataFrame:
+def _apart(branches: DataFrame, min_purity: float) -> DataFrame:
     """Branches (``h``, ``t``, ``s``: host, template above, segment) that stay apart from their siblings."""
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "good")]
     branch = branches.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*sums)
@@ -76,14 +76,15 @@ def _apart(branches: DataFrame) -> DataFrame:
     others = F.col("all_labelled") - F.col("labelled")
     pooled = F.col("all_good") / F.col("all_labelled")
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
-    difference = F.abs(F.col("good") / F.col("labelled") - (F.col("all_good") - F.col("good")) / others)
+    own, rest = F.col("good") / F.col("labelled"), (F.col("all_good") - F.col("good")) / others
+    differs = (F.abs(own - rest) > APART * error) & ((own < min_purity) != (rest < min_purity))
     return (branch.where((F.col("pages") >= MIN_PAGES) & (F.col("labelled") > 0))
             .join(around, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")))
-            .where((others > 0) & (difference > APART * error))
+            .where((others > 0) & differs)
             .select(F.col("host").alias("h"), F.col("template").alias("t"), F.col("segment").alias("s")))
 
 
-def learn_templates(pages: DataFrame, levels: int = LEVELS) -> DataFrame:
+def learn_templates(pages: DataFrame, levels: int = LEVELS, min_purity: float = MIN_PURITY) -> DataFrame:
     """``host``, ``segments``, ``template`` and ``purity`` for all kinds of paths in ``pages``.
 
     ``pages`` has ``host``, ``segments`` and ``good``. Purity is NULL if no
@@ -96,7 +97,7 @@ def learn_templates(pages: DataFrame, levels: int = LEVELS) -> DataFrame:
         tree = kept(tree.withColumn("segment", F.get("segments", F.lit(level))), "url-tree")
         fits = (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")) & (F.col("segment") == F.col("s"))
         step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("s", F.lit(WILDCARD)))).otherwise("")
-        tree = (tree.join(_apart(tree), fits, "left").withColumn("template", F.concat("template", step))
+        tree = (tree.join(_apart(tree, min_purity), fits, "left").withColumn("template", F.concat("template", step))
                 .drop("h", "t", "s", "segment"))
     tree = kept(tree, "url-templates")
     overall = tree.agg(F.sum("good") / F.nullif(F.sum("labelled"), F.lit(0))).first()[0]
@@ -117,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
     rows = pages.select(F.col(key).alias("key"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"),
                         F.when(F.col(good).isin(0, 1), F.col(good)).cast("int").alias("good"))
     rows = rows.withColumn("segments", segments(F.col("path"), levels))
-    learned = learn_templates(rows, levels)
+    learned = learn_templates(rows, levels, min_purity)
     name, ruled = matched_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(ruled, F.when(F.col("purity") < min_purity, BLOCK).otherwise(ALLOW))
     return (rows.join(learned, ["host", "segments"])
