@@ -4,7 +4,6 @@ import os
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
