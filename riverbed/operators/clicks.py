@@ -10,7 +10,7 @@ one partial row per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 USER_FIELD = "userId"
@@ -70,6 +70,37 @@ def total_clicks(latest: DataFrame, name: str = "totalClicks") -> DataFrame:
     return latest.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias(name))
 
 
+RECOVERY_SLOT = 1_000_000
+MOST_CLICKS = (1 << 63) - 1
+
+
+def recovered_clicks(parsed: DataFrame, slot: int = RECOVERY_SLOT) -> DataFrame:
+    """Each user's true number of clicks, though the counter sometimes began again at zero.
+
+    A count below the one before it shows such a restart. Differences are summed
+    within slots of ``slot`` offsets first, then over a user's slots, so no task
+    gets all records of a very active user. A total beyond 64 bits is an error.
+    """
+    def gained(count: Column, before: Column) -> Column:
+        return count - F.when(before <= count, before).otherwise(0)
+
+    counts = parsed.where(F.col("count") >= 0).withColumn("slot", F.floor(F.col("offset") / slot))
+    before = F.lag("count").over(Window.partitionBy("key", "slot").orderBy("offset"))
+    slots = (counts.withColumn("before", before).groupBy("key", "slot")
+             .agg(F.sum(F.when(F.col("before").isNotNull(), gained(F.col("count"), F.col("before"))).otherwise(0)
+                        .cast("decimal(20,0)")).alias("gained"),
+                  F.count_if(F.col("count") < F.col("before")).alias("restarts"),
+                  F.min_by("count", "offset").alias("first"), F.max_by("count", "offset").alias("last")))
+    total = F.sum(F.col("gained") + gained(F.col("first"), F.col("before")))
+    return (slots.withColumn("before", F.lag("last").over(Window.partitionBy("key").orderBy("slot"))).groupBy("key")
+            .agg(total.alias("total"),
+                 F.sum(F.col("restarts") + F.coalesce(F.col("first") < F.col("before"), F.lit(False)).cast("int")).alias("n_restarts"),
+                 F.max_by("last", "slot").alias("latest_count"))
+            .select("key", F.when(F.col("total") <= MOST_CLICKS, F.col("total").cast("long"))
+                    .otherwise(F.raise_error(F.lit("a user's clicks exceed 64 bits"))).alias("total_clicks"),
+                    "n_restarts", "latest_count"))
+
+
 def users_per_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (events.where(F.col("key").isNotNull())
             .groupBy(F.to_date("received_at").alias("day"))

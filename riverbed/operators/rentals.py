@@ -180,3 +180,22 @@ def rentals_demographics(trips: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("nb_users"),
                  F.count(F.lit(1)).alias("nb_rentals"))
             .orderBy(F.asc_nulls_last("gender"), F.asc("age_group")))
+
+
+def rider_retention(trips: DataFrame) -> DataFrame:
+    """Riders by the week of their first trip, and how many of them ride in each week since.
+
+    Trips become one row per rider and week before riders are brought together,
+    so a pass that many riders share is a few rows.
+    """
+    day = F.to_date("start_time")
+    weeks = (trips.where("user_id IS NOT NULL AND start_time IS NOT NULL")
+             .select("user_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct())
+    cohort = Window.partitionBy("cohort_week")
+    active = (weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+              .agg(F.count("*").alias("active_riders")))
+    riders = F.max(F.when(F.col("week_no") == 0, F.col("active_riders"))).over(cohort)
+    return (active.withColumn("cohort_riders", riders)
+            .select("cohort_week", "week_no", "cohort_riders", "active_riders",
+                    (F.col("active_riders") / F.col("cohort_riders")).alias("retention")))

@@ -61,10 +61,16 @@ def text_routes(messages: DataFrame, words: list[str] = FORBIDDEN_WORDS) -> Data
     return route(_validated(text_normalize(messages), contains_any(F.col("normalized"), words)))
 
 
-def blocklist_words(blocked: DataFrame) -> DataFrame:
-    """Distinct non-empty block-list words, trimmed and upper-cased like the messages."""
+def blocklist_words(blocked: DataFrame, since: str | None = None) -> DataFrame:
+    """Distinct non-empty block-list words, trimmed and upper-cased like the messages.
+
+    ``since`` names the column with the time from which a word is in force; a
+    word listed more than once keeps its earliest. Without it, ``since`` is NULL.
+    """
     word = F.upper(control_trim(F.col("word")))
-    return blocked.select(word.alias("word")).where(F.col("word") != "").distinct()
+    start = F.col(since) if since else F.lit(None).cast("timestamp_ntz")
+    return (blocked.select(word.alias("word"), start.alias("since")).where(F.col("word") != "")
+            .groupBy("word").agg(F.min("since").alias("since")))
 
 
 def substrings(text: Column, length: int) -> Column:
@@ -74,17 +80,21 @@ def substrings(text: Column, length: int) -> Column:
             .otherwise(F.array().cast("array<string>")))
 
 
-def text_blocklist_validate(messages: DataFrame, blocked: DataFrame) -> DataFrame:
+def text_blocklist_validate(messages: DataFrame, blocked: DataFrame, since: str | None = None) -> DataFrame:
     """Validate against a block-list table of any size.
 
+    With ``since``, the name of a time column of ``blocked``, a word applies to
+    messages whose ``ts`` is that time or later; without it, to all.
+
     Only messages that pass the empty and length checks can be forbidden. Each
     of these gives its distinct substrings of the word lengths present, at most
     ``MAX_LENGTH`` starts per length, and these are joined with the words. Hits
     come back by the record's partition and offset, so equal texts do not meet
     in one task.
     """
-    words = blocklist_words(blocked)
-    normalized = messages.select("partition", "offset", "key", normalize(F.col("value")).alias("normalized"))
+    words = blocklist_words(blocked, since)
+    sent = F.col("ts") if since else F.lit(None).cast("timestamp_ntz")
+    normalized = messages.select("partition", "offset", "key", sent.alias("sent"), normalize(F.col("value")).alias("normalized"))
     # at most MAX_LENGTH distinct lengths matter, so this list is bounded
     lengths = [r["n"] for r in words.select(F.length("word").alias("n"))
                .where(F.col("n") <= MAX_LENGTH).distinct().collect()]
@@ -92,7 +102,9 @@ def text_blocklist_validate(messages: DataFrame, blocked: DataFrame) -> DataFram
     pieces = [substrings(text, n) for n in lengths]
     short = normalized.where((text != "") & (utf16_length(text) <= MAX_LENGTH))
     found = F.array_distinct(F.concat(*pieces)) if pieces else F.array().cast("array<string>")
-    hits = (short.select("partition", "offset", F.explode(found).alias("word")).join(words, "word", "left_semi")
+    pieces_sent = short.select("partition", "offset", "sent", F.explode(found).alias("piece"))
+    in_force = F.col("since") <= F.col("sent") if since else F.lit(True)
+    hits = (pieces_sent.join(words, (F.col("piece") == F.col("word")) & in_force, "left_semi")
             .select("partition", "offset").distinct().withColumn("_hit", F.lit(True)))
     joined = normalized.join(hits, ["partition", "offset"], "left")
     return (_validated(joined, F.coalesce(F.col("_hit"), F.lit(False)))

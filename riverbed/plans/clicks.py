@@ -49,6 +49,11 @@ def click_total(spark, tables_dir):
     return ops.total_clicks(latest_click_counts(spark, tables_dir))
 
 
+def click_counter_recovery(spark, tables_dir):
+    """Each user's clicks over all restarts of the counter."""
+    return ops.recovered_clicks(ops.parse_counts(count_log(spark, tables_dir)))
+
+
 def click_users_approx(spark, tables_dir):
     return ops.users_per_day(ops.click_events(requests(spark, tables_dir)))
 
@@ -149,3 +154,10 @@ SELECT count(*) AS n_events, count(key) AS n_keyed,
        (SELECT CAST(coalesce(sum(count), 0) AS BIGINT) FROM ({CLICKS_PER_USER_SQL})) AS total_clicks
 FROM ({CLICK_EVENTS_SQL})
 """
+CLICK_COUNTER_RECOVERY_SQL = f"""
+WITH c AS (SELECT key, count, "offset", lag(count) OVER (PARTITION BY key ORDER BY "offset") AS before
+           FROM ({CLICK_COUNTS_PARSE_SQL}) WHERE count >= 0)
+SELECT key, CAST(sum(CASE WHEN before <= count THEN count - before ELSE count END) AS BIGINT) AS total_clicks,
+       count(*) FILTER (WHERE count < before) AS n_restarts, arg_max(count, "offset") AS latest_count
+FROM c GROUP BY key
+"""

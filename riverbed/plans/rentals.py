@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.operators import rentals as ops
+from riverbed.operators import stations
 from riverbed.plans.rentals_report import rentals_sql_report as _report
 from riverbed.sources.tables import read_table
 
@@ -95,6 +96,18 @@ def rentals_demographics(spark, tables_dir):
     return ops.rentals_demographics(trips(spark, tables_dir))
 
 
+def rider_retention(spark, tables_dir):
+    return ops.rider_retention(trips(spark, tables_dir))
+
+
+def station_stock_plan(spark, tables_dir):
+    return stations.stock_plan(trips(spark, tables_dir))
+
+
+def station_demand_forecast(spark, tables_dir):
+    return stations.demand_forecast(trips(spark, tables_dir))
+
+
 def rentals_sql_report(spark, tables_dir):
     return _report(spark, trips(spark, tables_dir))
 
@@ -149,3 +162,22 @@ UNION ALL SELECT 'average_age', NULL, NULL, round(avg(age), 2) FROM rentals
 UNION ALL SELECT 'gender', gender, count(*), count(DISTINCT user_id) FROM rentals GROUP BY 2
 UNION ALL SELECT 'age_group', {_AGE_BAND}, count(*), NULL FROM rentals GROUP BY 2
 """
+RIDER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', start_time) AS DATE) AS week
+           FROM rentals WHERE user_id IS NOT NULL AND start_time IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+n AS (SELECT cohort_week, count(*) AS cohort_riders FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_no, any_value(cohort_riders) AS cohort_riders,
+       count(*) AS active_riders, count(*) / any_value(cohort_riders) AS retention
+FROM w JOIN c USING (user_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week
+"""
+STATION_STOCK_PLAN_SQL = """
+WITH m AS (SELECT start_station AS station, start_time AS moment, 1 AS out FROM rentals
+           UNION ALL SELECT end_station, end_time, -1 FROM rentals),
+b AS (SELECT station, CAST(moment AS DATE) AS day, out,
+             sum(out) OVER (PARTITION BY station, CAST(moment AS DATE) ORDER BY moment) AS balance
+      FROM m WHERE station IS NOT NULL AND moment IS NOT NULL)
+SELECT station, day, count(*) FILTER (WHERE out = 1) AS departures, count(*) FILTER (WHERE out = -1) AS arrivals,
+       CAST(greatest(max(balance), 0) AS BIGINT) AS bikes_needed
+FROM b GROUP BY station, day
+"""

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverbed.operators import sensor_history
 from riverbed.operators import sensors as ops
-from riverbed.sources.tables import read_table
+from riverbed.session import work_dir
+from riverbed.sources.tables import read_table, stream_table
+from riverbed.streaming import sensors as streams
+from riverbed.streaming.runner import AVAILABLE_NOW, finish
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +44,22 @@ def sensor_status_summary(spark, tables_dir):
     return ops.status_summary(readings(spark, tables_dir))
 
 
+def sensor_alert_episodes(spark, tables_dir):
+    return sensor_history.alert_episodes(readings(spark, tables_dir))
+
+
+def sensor_outliers(spark, tables_dir):
+    return sensor_history.outliers(readings(spark, tables_dir))
+
+
+def sensor_history_build(spark, tables_dir):
+    """Add the readings to a new history as they arrive, and read it back."""
+    out = work_dir(spark, "sensor-history")
+    finish(streams.start_history(stream_table(spark, tables_dir, "sensor_readings"), f"{out}/history",
+                                 f"{out}/_checkpoint", AVAILABLE_NOW))
+    return streams.read_history(spark, f"{out}/history")
+
+
 # DuckDB orders NaN above every number too, and its avg of a NaN is NaN.
 _STATUS = ("CASE WHEN contains(capteur, 'TEMP') THEN coalesce(valeur > 35, false) "
            "WHEN contains(capteur, 'HUM') THEN coalesce(valeur > 80, false) ELSE false END")
@@ -60,3 +80,21 @@ SENSOR_STATUS_SUMMARY_SQL = (f"SELECT capteur, count(*) AS nombre_mesures, "
                              f"count(*) FILTER (WHERE valeur > 35) AS nb_above_35, avg(valeur) AS moyenne_valeur, "
                              f"min(valeur) AS valeur_min, max(valeur) AS valeur_max "
                              f"FROM sensor_readings GROUP BY capteur")
+SENSOR_HISTORY_BUILD_SQL = ("SELECT CAST(\"timestamp\" AS DATE) AS day, id, \"timestamp\", capteur, valeur, unite, "
+                            "count(*) AS n_received, min(source_file) AS first_file FROM sensor_readings GROUP BY ALL")
+SENSOR_ALERT_EPISODES_SQL = f"""
+WITH i AS (SELECT capteur, "timestamp" AS moment, bool_or(coalesce({_STATUS}, false)) AS bad,
+                  max(valeur) FILTER (WHERE {_STATUS}) AS peak
+           FROM sensor_readings WHERE capteur IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT *, count(*) FILTER (WHERE NOT bad) OVER (PARTITION BY capteur ORDER BY moment) AS n_normal FROM i)
+SELECT capteur, min(moment) AS start_time, max(moment) AS end_time, count(*) AS n_instants, max(peak) AS valeur_max
+FROM e WHERE bad GROUP BY capteur, n_normal
+"""
+SENSOR_OUTLIERS_SQL = """
+WITH r AS (SELECT id, "timestamp", capteur, valeur, unite FROM sensor_readings WHERE capteur IS NOT NULL AND isfinite(valeur)),
+m AS (SELECT capteur, median(valeur) AS mediane FROM r GROUP BY capteur),
+d AS (SELECT capteur, any_value(mediane) AS mediane, median(abs(valeur - mediane)) AS ecart
+      FROM r JOIN m USING (capteur) GROUP BY capteur)
+SELECT id, "timestamp", capteur, valeur, unite, mediane, ecart FROM r JOIN d USING (capteur)
+WHERE abs(valeur - mediane) > 7.413 * ecart
+"""

@@ -26,10 +26,14 @@ def text_validate(spark, tables_dir):
 
 def text_blocklist_filter(spark, tables_dir):
     """Replay the message topic through the cleaner that reads the block list anew for each batch."""
+    return judged_messages(spark, tables_dir, lambda: read_table(spark, tables_dir, "blocked_words"))
+
+
+def judged_messages(spark, tables_dir, read_words, since: str | None = None):
+    """Replay the message topic against the words that ``read_words()`` gives, each in force from its time ``since``."""
     out = work_dir(spark, "text-blocklist")
-    finish(streams.start_blocklist_cleaning(
-        spark, table_topic_stream(spark, tables_dir, "text_messages"),
-        lambda: read_table(spark, tables_dir, "blocked_words"), f"{out}/checked", f"{out}/_checkpoint", AVAILABLE_NOW))
+    finish(streams.start_blocklist_cleaning(spark, table_topic_stream(spark, tables_dir, "text_messages"), read_words,
+                                            f"{out}/checked", f"{out}/_checkpoint", AVAILABLE_NOW, since))
     return streams.read_blocklist_checked(spark, f"{out}/checked")
 
 

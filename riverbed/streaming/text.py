@@ -39,11 +39,14 @@ def read_routed(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_blocklist_cleaning(spark: SparkSession, records: DataFrame, read_words, out: str,
-                             checkpoint: str, trigger: str = SERVICE_TRIGGER) -> StreamingQuery:
-    """Validate each batch against the current block list; ``read_words()`` returns the word table."""
+                             checkpoint: str, trigger: str = SERVICE_TRIGGER, since: str | None = None) -> StreamingQuery:
+    """Validate each batch against the current block list; ``read_words()`` returns the word table.
+
+    ``since`` names that table's column with the time from which a word is in force.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = ops.text_blocklist_validate(batch, read_words())
+        checked = ops.text_blocklist_validate(batch, read_words(), since)
         # overwriting the batch's own folder keeps a replayed batch idempotent
         checked.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 

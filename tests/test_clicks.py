@@ -15,6 +15,7 @@ CASES = [
     ("click_changelog", plans.CLICK_CHANGELOG_SQL),
     ("click_counts_parse", plans.CLICK_COUNTS_PARSE_SQL),
     ("latest_click_counts", plans.LATEST_CLICK_COUNTS_SQL),
+    ("click_counter_recovery", plans.CLICK_COUNTER_RECOVERY_SQL),
     ("click_total", plans.CLICK_TOTAL_SQL),
     ("click_counter_stream", plans.CLICK_COUNTER_STREAM_SQL),
     ("click_count_view", plans.CLICK_COUNT_VIEW_SQL),
@@ -147,3 +148,10 @@ def test_counter_restarts_with_its_counts(spark, tmp_path):
         finish(streams.start_click_counter(spark, streams.event_stream(spark, f"{out}/events"), f"{out}/log", f"{out}/checkpoint",
                                            AVAILABLE_NOW))
     assert [tuple(r) for r in streams.changelog_view(spark, f"{out}/log").collect()] == [("a", 2)]
+
+
+@pytest.mark.parametrize("slot", [1, 2, 3, 1_000_000])
+def test_recovery_is_the_same_for_any_slot(spark, slot):
+    rows = [("a", n, 0, k) for k, n in enumerate([3, 3, 5, 2, 4, 0, 1])] + [("b", 7, 0, 9), ("b", -1, 0, 10)]
+    parsed = spark.createDataFrame(rows, "key string, count long, partition int, offset long")
+    assert {tuple(r) for r in ops.recovered_clicks(parsed, slot).collect()} == {("a", 10, 2, 1), ("b", 7, 0, 7)}

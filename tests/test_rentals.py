@@ -1,7 +1,9 @@
 import pytest
 
+from riverbed.operators.rentals import TRIP_SCHEMA
+from riverbed.operators.stations import demand_forecast
 from riverbed.plans import rentals as plans
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
     ("long_rentals", plans.LONG_RENTALS_SQL, False),
@@ -22,6 +24,8 @@ CASES = [
     ("rentals_preview", plans.RENTALS_PREVIEW_SQL, True),
     ("rentals_station_profile", plans.RENTALS_STATION_PROFILE_SQL, False),
     ("rentals_demographics", plans.RENTALS_DEMOGRAPHICS_SQL, False),
+    ("rider_retention", plans.RIDER_RETENTION_SQL, False),
+    ("station_stock_plan", plans.STATION_STOCK_PLAN_SQL, False),
     ("rentals_sql_report", plans.RENTALS_SQL_REPORT_SQL, False),
 ]
 
@@ -45,3 +49,19 @@ def test_users_by_gender_approx_error_bound(spark, tables_small):
             assert abs(est - row["nb_users"]) <= 0.05 * row["nb_users"]
         else:
             assert abs(est - row["nb_users"]) <= 10
+
+
+def test_forecast_beats_last_week(spark, tables_small):
+    rows = plans.station_demand_forecast(spark, tables_small).collect()
+    assert len({(r["start_station"], r["day"]) for r in rows}) == len(rows) and len({r["day"] for r in rows}) == 7
+    _, last_week = duckdb_result("""
+        SELECT start_station, CAST(start_time AS DATE) + 7, count(*) FROM rentals
+        WHERE start_time IS NOT NULL GROUP BY 1, 2""", tables_small)
+    before = {(station, str(day)[:10]): n for station, day, n in last_week}
+    ours = sum(abs(r["forecast"] - r["actual"]) for r in rows)
+    naive = sum(abs(before.get((r["start_station"], str(r["day"])), 0) - r["actual"]) for r in rows)
+    assert ours <= 0.9 * naive
+
+
+def test_forecast_without_trips(spark):
+    assert demand_forecast(spark.createDataFrame([], TRIP_SCHEMA)).count() == 0

@@ -10,6 +10,9 @@ CASES = [
     ("sensor_running_stats", plans.SENSOR_RUNNING_STATS_SQL),
     ("sensor_hourly_profile", plans.SENSOR_HOURLY_PROFILE_SQL),
     ("sensors_above_mean", plans.SENSORS_ABOVE_MEAN_SQL),
+    ("sensor_alert_episodes", plans.SENSOR_ALERT_EPISODES_SQL),
+    ("sensor_outliers", plans.SENSOR_OUTLIERS_SQL),
+    ("sensor_history_build", plans.SENSOR_HISTORY_BUILD_SQL),
     ("sensor_status_summary", plans.SENSOR_STATUS_SUMMARY_SQL),
 ]
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 
 import pytest
@@ -123,3 +124,14 @@ def test_summary_and_stream_agree(spark, tables_small):
     assert routes.exceptAll(batch).count() == 0 and batch.exceptAll(routes).count() == 0
     summary = plans.text_rejection_summary(spark, tables_small).collect()
     assert sum(r["n_records"] for r in summary) == plans.messages(spark, tables_small).count()
+
+
+def test_words_apply_from_their_time_on(spark):
+    day = dt.datetime(2026, 2, 1)
+    later = day + dt.timedelta(microseconds=1)
+    # Made-up messages and words.
+    messages = spark.createDataFrame([(1, 0, day, None, "a spammer"), (2, 0, later, None, "a spammer"), (3, 0, day, None, "old")],
+                                     "offset long, partition int, ts timestamp_ntz, key string, value string")
+    words = spark.createDataFrame([("Spam ", later), ("old", later), ("OLD", day), (" ", day)], "word string, since timestamp_ntz")
+    got = ops.text_blocklist_validate(messages, words, "since").collect()
+    assert {r["offset"]: r["reason"] for r in got} == {1: None, 2: "forbidden_word", 3: "forbidden_word"}
