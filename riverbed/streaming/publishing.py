@@ -36,7 +36,7 @@ def text_records(messages: DataFrame) -> DataFrame:
 def average_records(lines: DataFrame) -> DataFrame:
     """The formatted means of each station with hot readings."""
     averages = weather.station_averages(weather.fahrenheit(weather.hot_readings(weather.weather_parse(lines))))
-    return _records(weather.with_message(averages), F.lit(AVERAGES_TOPIC), "station", "message")
+    return _records(weather.changelog_view(averages), F.lit(AVERAGES_TOPIC), "key", "value")
 
 
 def count_records(requests: DataFrame) -> DataFrame:

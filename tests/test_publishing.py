@@ -12,7 +12,7 @@ def test_topics_hold_what_the_jobs_compute(spark, tables_small):
     routed = text.text_cleaning_stream(spark, tables_small)
     name = F.when(F.col("route") == "clean", "text-clean").otherwise("text-dead-letter")
     want = (routed.select(name.alias("topic"), "key", F.col("normalized").alias("value"))
-            .unionAll(weather.weather_changelog(spark, tables_small).select(F.lit("station-averages"), "station", "message"))
+            .unionAll(weather.weather_changelog(spark, tables_small).select(F.lit("station-averages"), "key", "value"))
             .unionAll(clicks.click_changelog(spark, tables_small).select(F.lit("click-counts"), "key", "value")))
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
