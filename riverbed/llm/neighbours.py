@@ -10,6 +10,10 @@ than its worst result would very likely have come by now.
 A kd-tree over the projections deals the vectors to tasks. A query first
 searches one task of its own cell. The result bounds which other cells can
 still hold something nearer.
+
+Of equal vectors, only those with the smallest ids can be among the nearest, so
+the index holds no more of them than a result has places, and one to spare for
+the query itself.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ DIMENSIONS = 16
 CONFIDENCE = 0.95
 CELL_ROWS = 8192
 TREE_ROWS = 8192
+#: Queries that one task compares with a group of vectors; more of them are split over several tasks.
+QUERY_ROWS = 8192
 #: A query measures this many vectors first, then ``GROWTH`` times as many each time.
 FIRST_CHECKED = 256
 GROWTH = 8
@@ -163,11 +169,15 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
     if most is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == most["width"]).drop("size")
+    equal = Window.partitionBy("hash", "vector").orderBy("id")
+    distinct = kept(rows.select("id", "vector", F.xxhash64("vector").alias("hash"))
+                    .withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1)
+                    .select("id", "vector"), "distinct-vectors")
     projection, longest = Projection(most["width"], most["size"]**0.5), most["size"]**0.5
     quantile = chi_square_quantile(confidence, DIMENSIONS)
 
-    cells = 1 << ceil(log2(max(1, most["n"] / CELL_ROWS)))
-    tree = Tree(projection.of_vectors(matrix(bounded_sample(rows, F.col("id"), TREE_ROWS).select("vector").toArrow()["vector"])), cells)
+    cells = 1 << ceil(log2(max(1, distinct.count() / CELL_ROWS)))
+    tree = Tree(projection.of_vectors(matrix(bounded_sample(distinct, F.col("id"), TREE_ROWS).select("vector").toArrow()["vector"])), cells)
 
     def groups(name: str) -> Column:
         @F.arrow_udf("int")
@@ -178,10 +188,10 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
 
         return place("id", "vector")
 
-    for cell, n in rows.select(groups("of_vectors").alias("cell")).groupBy("cell").count().collect():
+    for cell, n in distinct.select(groups("of_vectors").alias("cell")).groupBy("cell").count().collect():
         tree.groups[cell] = ceil(n / CELL_ROWS)
-    indexed = rows.select("id", "vector", groups("of_vectors").alias("group"))
-    queries = rows.where("asks").select(F.col("id").alias("id"), F.col("vector").alias("vector"))
+    indexed = distinct.select("id", "vector", groups("of_vectors").alias("group"))
+    queries = rows.where("asks").select("id", "vector")
 
     def compare(data: pa.Table, asked: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -196,11 +206,18 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    def search_all(asked: DataFrame) -> DataFrame:
-        return indexed.groupBy("group").cogroup(asked.groupBy("group")).applyInArrow(compare, FOUND)
+    def search_all(asked: DataFrame, name: str) -> DataFrame:
+        """Search all ``groups`` of each query. ``parts`` has a row for each group, so at most one for each cell's worth of vectors."""
+        asked = kept(asked, name).select("id", "vector", F.explode("groups").alias("group"), "within")
+        parts = F.broadcast(asked.groupBy("group").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("parts")))
+        data = indexed.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        dealt = asked.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+        return (data.drop("parts").groupBy("group", "part").cogroup(dealt.drop("parts").groupBy("group", "part"))
+                .applyInArrow(compare, FOUND))
 
     everything = F.lit(4.0)  # the largest squared distance between vectors of length 1
-    first = kept(search_all(queries.select("id", "vector", groups("of_queries").alias("group"), everything.alias("within"))),
+    own_group = F.array(groups("of_queries"))
+    first = kept(search_all(queries.select("id", "vector", own_group.alias("groups"), everything.alias("within")), "queries"),
                  "first-neighbours")
     worst = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("worst"))
 
@@ -215,6 +232,6 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
                                              ["within", "groups"])
 
     wider = (queries.join(worst, F.col("id") == F.col("query_id"), "left").withColumn("reach", once(reach)("vector", "worst"))
-             .select("id", "vector", F.explode("reach.groups").alias("group"), "reach.within"))
+             .select("id", "vector", "reach.groups", "reach.within"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return search_all(wider).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return search_all(wider, "wider-queries").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -9,6 +9,7 @@ from riverbed.llm import mixing, neighbours
 
 def test_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 200)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 7)
     rng = np.random.default_rng(8)
     x = rng.normal(size=(900, 24)) + 3 * rng.normal(size=(9, 24)).repeat(100, axis=0)
     x[40:90] = x[20]  # equal vectors: ties go to the smaller id
