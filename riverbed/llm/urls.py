@@ -1,11 +1,11 @@
 """URL filtering by path templates, learned for each host from labelled pages.
 
 The first levels of the paths under a host form a tree. A segment with a digit
-is variable. Another one is a branch of its own only if it has enough pages and
-its share of good labels differs from that of its siblings so clearly that the
-verdict does too; all other branches merge into a wildcard. A template whose smoothed share of good labels
-is low is rejected with all its pages. Given rules for hosts and paths come
-first.
+is variable. Another one is a branch of its own only if its share of good labels
+differs from that of its siblings so clearly that the verdict does too; all
+other branches merge into a wildcard. A template whose smoothed share of good
+labels is low is rejected with all its pages. Given rules for hosts and paths
+come first.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from riverbed.llm.samples import kept
 
 LEVELS = 4
 WILDCARD = "*"
-MIN_PAGES = 50
 #: How many standard errors a branch's share of good labels must differ by to stay apart.
 APART = 3.0
 #: Labelled pages that the share over all pages counts for in a template's purity.
@@ -69,7 +68,7 @@ def segments(place: Column, levels: int = LEVELS) -> Column:
 
 def _apart(branches: DataFrame, min_purity: float) -> DataFrame:
     """Branches (``h``, ``t``, ``s``: host, template above, segment) that stay apart from their siblings."""
-    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "good")]
+    sums = [F.sum(c).alias(c) for c in ("labelled", "good")]
     branch = branches.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*sums)
     around = branch.groupBy(F.col("host").alias("h"), F.col("template").alias("t")).agg(
         F.sum("labelled").alias("all_labelled"), F.sum("good").alias("all_good"))
@@ -78,7 +77,7 @@ def _apart(branches: DataFrame, min_purity: float) -> DataFrame:
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
     own, rest = F.col("good") / F.col("labelled"), (F.col("all_good") - F.col("good")) / others
     differs = (F.abs(own - rest) > APART * error) & ((own < min_purity) != (rest < min_purity))
-    return (branch.where((F.col("pages") >= MIN_PAGES) & (F.col("labelled") > 0))
+    return (branch.where(F.col("labelled") > 0)
             .join(around, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")))
             .where((others > 0) & differs)
             .select(F.col("host").alias("h"), F.col("template").alias("t"), F.col("segment").alias("s")))
@@ -91,7 +90,7 @@ def learn_templates(pages: DataFrame, levels: int = LEVELS, min_purity: float =
     page at all is labelled.
     """
     tree = pages.groupBy("host", "segments").agg(
-        F.count("*").alias("pages"), F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+        F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
     tree = tree.withColumn("template", F.lit(""))
     for level in range(levels):
         tree = kept(tree.withColumn("segment", F.get("segments", F.lit(level))), "url-tree")

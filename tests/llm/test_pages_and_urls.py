@@ -67,3 +67,9 @@ def test_bad_branches_are_rejected(spark):
     got = {r["page_id"]: (r["verdict"], r["template"]) for r in urls.judge_urls(frame, []).collect()}
     assert got == {i: ("block", "/spam/*") if i % 4 == 0 else ("allow", "/*/*") for i in range(1200)}
     assert urls.judge_urls(frame.limit(0), []).count() == 0
+
+
+def test_a_small_bad_branch_is_rejected(spark):
+    rows = [(i, f"http://h.example/{'casino' if i < 20 else ('blog', 'news')[i % 2]}/{i}", int(i >= 20)) for i in range(220)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int"), []).collect()
+    assert {(r["template"], r["verdict"], r["page_id"] < 20) for r in got} == {("/casino/*", "block", True), ("/*/*", "allow", False)}
