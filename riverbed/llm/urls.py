@@ -1,7 +1,7 @@
 """URL filtering by path templates, learned for each host from labelled pages.
 
-The first levels of the paths under a host form a tree. A segment with a digit
-is variable. Another one is a branch of its own only if its share of good labels
+The paths under a host form a tree of any depth. A segment with a digit is
+variable. Another one is a branch of its own only if its share of good labels
 differs from that of its siblings so clearly that the verdict does too; all
 other branches merge into a wildcard. A template whose smoothed share of good
 labels is low is rejected with all its pages. Given rules for hosts and paths
@@ -10,6 +10,7 @@ come first.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.samples import kept
 
-LEVELS = 4
 WILDCARD = "*"
 #: How many standard errors a branch's share of good labels must differ by to stay apart.
 APART = 3.0
@@ -60,10 +60,9 @@ def matched_rule(site: Column, place: Column, rules: list[Rule]) -> tuple[Column
     return name, verdict
 
 
-def segments(place: Column, levels: int = LEVELS) -> Column:
-    """The first ``levels`` parts of a path; a part with a digit is variable and becomes a wildcard."""
-    parts = F.slice(F.array_remove(F.split(place, "/"), ""), 1, levels)
-    return F.transform(parts, lambda x: F.when(x.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(x))
+def segments(place: Column) -> Column:
+    """The parts of a path; a part with a digit is variable and becomes a wildcard."""
+    return F.transform(F.array_remove(F.split(place, "/"), ""), lambda x: F.when(x.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(x))
 
 
 def _apart(branches: DataFrame, min_purity: float) -> DataFrame:
@@ -83,22 +82,34 @@ def _apart(branches: DataFrame, min_purity: float) -> DataFrame:
             .select(F.col("host").alias("h"), F.col("template").alias("t"), F.col("segment").alias("s")))
 
 
-def learn_templates(pages: DataFrame, levels: int = LEVELS, min_purity: float = MIN_PURITY) -> DataFrame:
+def _undecided(tree: DataFrame) -> bool:
+    """Whether any template has both good and bad labels on paths that go on."""
+    sums = tree.where("segment IS NOT NULL").groupBy("host", "template").agg(
+        F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
+    return not sums.where("good > 0 AND good < labelled").isEmpty()
+
+
+def learn_templates(pages: DataFrame, min_purity: float = MIN_PURITY) -> DataFrame:
     """``host``, ``segments``, ``template`` and ``purity`` for all kinds of paths in ``pages``.
 
     ``pages`` has ``host``, ``segments`` and ``good``. Purity is NULL if no
-    page at all is labelled.
+    page at all is labelled. The tree is split level by level, as long as any
+    template with good and bad labels has a further segment. Below that no
+    branch can differ from its siblings, so all segments left are wildcards.
     """
     tree = pages.groupBy("host", "segments").agg(
         F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
     tree = tree.withColumn("template", F.lit(""))
-    for level in range(levels):
+    for level in count():
         tree = kept(tree.withColumn("segment", F.get("segments", F.lit(level))), "url-tree")
+        if not _undecided(tree):
+            break
         fits = (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")) & (F.col("segment") == F.col("s"))
         step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("s", F.lit(WILDCARD)))).otherwise("")
         tree = (tree.join(_apart(tree, min_purity), fits, "left").withColumn("template", F.concat("template", step))
                 .drop("h", "t", "s", "segment"))
-    tree = kept(tree, "url-templates")
+    rest = F.repeat(F.lit("/" + WILDCARD), F.size("segments") - level)
+    tree = tree.withColumn("template", F.concat("template", rest))
     overall = tree.agg(F.sum("good") / F.nullif(F.sum("labelled"), F.lit(0))).first()[0]
     purity = (F.sum("good") + PRIOR_PAGES * F.lit(overall).cast("double")) / (F.sum("labelled") + PRIOR_PAGES)
     judged = tree.groupBy("host", "template").agg(purity.alias("purity"))
@@ -106,18 +117,17 @@ def learn_templates(pages: DataFrame, levels: int = LEVELS, min_purity: float =
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url", good: str = "good",
-               levels: int = LEVELS, min_purity: float = MIN_PURITY) -> DataFrame:
+               min_purity: float = MIN_PURITY) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` for every row.
 
-    ``good`` is 1 or 0 for labelled pages and NULL for others. What follows the
-    first ``levels`` segments of a path is left out of its template. NULL
-    addresses have an empty host and path, and are judged like others. With no
-    labelled page at all, what no rule covers is allowed.
+    ``good`` is 1 or 0 for labelled pages and NULL for others. NULL addresses
+    have an empty host and path, and are judged like others. With no labelled
+    page at all, what no rule covers is allowed.
     """
     rows = pages.select(F.col(key).alias("key"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"),
                         F.when(F.col(good).isin(0, 1), F.col(good)).cast("int").alias("good"))
-    rows = rows.withColumn("segments", segments(F.col("path"), levels))
-    learned = learn_templates(rows, levels, min_purity)
+    rows = rows.withColumn("segments", segments(F.col("path")))
+    learned = learn_templates(rows, min_purity)
     name, ruled = matched_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(ruled, F.when(F.col("purity") < min_purity, BLOCK).otherwise(ALLOW))
     return (rows.join(learned, ["host", "segments"])

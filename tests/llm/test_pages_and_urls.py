@@ -73,3 +73,12 @@ def test_a_small_bad_branch_is_rejected(spark):
     rows = [(i, f"http://h.example/{'casino' if i < 20 else ('blog', 'news')[i % 2]}/{i}", int(i >= 20)) for i in range(220)]
     got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int"), []).collect()
     assert {(r["template"], r["verdict"], r["page_id"] < 20) for r in got} == {("/casino/*", "block", True), ("/*/*", "allow", False)}
+
+
+def test_branches_that_part_deep_in_the_path(spark):
+    rows = [(i, f"http://h.example/2024/05/12/news/world/{'casino' if i < 40 else ('city', 'sport')[i % 2]}/{i}/a", int(i >= 40))
+            for i in range(200)]
+    rows.append((200, "http://h.example/2024", 1))
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, good int"), []).collect()
+    assert {r["page_id"]: (r["template"], r["verdict"]) for r in got} == {200: ("/*", "allow")} | {
+        i: ("/*/*/*/*/*/casino/*/*", "block") if i < 40 else ("/*/*/*/*/*/*/*/*", "allow") for i in range(200)}
