@@ -45,6 +45,26 @@ def test_unmarked_pages_lose_what_neighbours_share(spark):
     assert pages.extract_pages(frame.limit(0)).count() == 0
 
 
+def texts(spark, sources):
+    rows = [(i, f"http://h.example/{i:03}", "".join(f"<div>{x}</div>" for x in lines)) for i, lines in enumerate(sources)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    return [r["text"].split("\n") for r in pages.extract_pages(frame).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("notices", [3, 40])
+def test_long_notices_around_a_short_text_go(spark, notices):
+    site = [f"Notice {k} that every page of this site repeats at some length" for k in range(notices)]
+    assert texts(spark, [[*site, f"Short {i // 2}"] for i in range(8)]) == [[f"Short {i // 2}"] for i in range(8)]
+
+
+def test_copies_are_compared_with_the_next_differing_page(spark):
+    site = ["Our site", "Call us"]
+    copied = [f"Line {k} of a copied text" for k in range(30)]
+    other = ["Another text", "with two lines"]
+    sources = [[*copied, f"Seen {i} times"] for i in range(4)] + [other] + [copied] * 3
+    assert texts(spark, [site + x for x in sources]) == sources
+
+
 @pytest.mark.parametrize("url,host,path,rule,verdict", [
     ("https://WWW.Example.com/en/1?x=/fr/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("http://m.example.com/en/1#top", "m.example.com", "/en/1", "example.com/en/", "block"),
