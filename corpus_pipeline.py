@@ -16,7 +16,8 @@ from riverbed.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a recognisable language, and fill in the language where it is missing."""
-    found = language.identify_language(docs, language.fit_languages(docs), lang_pred="_lang_pred", score="_lang_score")
+    found = language.identify_language(docs, language.fit_languages(docs), lang_pred="_lang_pred", score="_lang_score",
+                                       guess_unknown=False)
     return (found.where(F.col("_lang_pred") != language.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_lang_pred")).select(docs.columns))
 

@@ -48,6 +48,10 @@ class LanguageModel:
     grams: dict[str, int]
     evidence: np.ndarray
 
+    def knows(self, text: str) -> bool:
+        """Whether any word or n-gram of a text is known; the letters of those are known n-grams themselves."""
+        return any(letter in self.grams for letter in text.lower())
+
     def rows_of_unseen(self, word: str) -> list[int]:
         """The longest known n-grams of a word, none if not even its letters are known."""
         for length in range(LONGEST_GRAM, 0, -1):
@@ -134,11 +138,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                          np.concatenate([_relative(word_counts), _relative(piece_counts)]))
 
 
-def language_scores(texts: Iterable[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
+def language_scores(texts: Iterable[str | None], model: LanguageModel, guess_unknown: bool = True) -> tuple[list[str], list[float]]:
     names, scores = [], []
     for text in texts:
         scores.append(0.0)
-        if not text or not model.languages or not has_letter(text):
+        if not text or not model.languages or not has_letter(text) or not (guess_unknown or model.knows(text)):
             names.append(UNDETERMINED)
             continue
         evidence = model.of_text(text)
@@ -149,11 +153,12 @@ def language_scores(texts: Iterable[str | None], model: LanguageModel) -> tuple[
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str | Column = "text",
-                      lang_pred: str = "lang_pred", score: str = "lang_score") -> DataFrame:
+                      lang_pred: str = "lang_pred", score: str = "lang_score", guess_unknown: bool = True) -> DataFrame:
     """Add the most likely language of each whole text and its probability among the learned ones.
 
     A text that is NULL or has no letter is ``und`` with score 0, as is every
-    text if the model saw no labelled row. Ties go to the language with more
+    text if the model saw no labelled row. Without ``guess_unknown``, so is a
+    text of which the model knows no word and no n-gram. Ties go to the language with more
     labelled rows. Columns that already have the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -161,7 +166,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str | Column
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            names, scores = language_scores((text.as_py() for text in batch), shared.value)
+            names, scores = language_scores((text.as_py() for text in batch), shared.value, guess_unknown)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     column = F.col(text) if isinstance(text, str) else text

@@ -14,3 +14,12 @@ def test_stages_keep_columns_and_shrink(spark, tables_tiny):
 def test_pipeline_on_odd_tables(spark, tables_odd):
     pieces = corpus_pipeline.run(spark, tables_odd)
     assert pieces.count() > 0 and pieces.where("length != octet_length(ids) / 4").count() == 0
+
+
+def test_texts_in_languages_never_learned_are_dropped(spark):
+    # Made-up texts.
+    rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "the dog", None),
+            (4, "кошка и собака", None), (5, "猫和狗", None), (6, "123", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted((r["doc_id"], r["lang"]) for r in kept.collect()) == [(1, "en"), (2, "de"), (3, "en")]
