@@ -215,7 +215,7 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
         return (data.drop("parts").groupBy("group", "part").cogroup(dealt.drop("parts").groupBy("group", "part"))
                 .applyInArrow(compare, FOUND))
 
-    everything = F.lit(4.0)  # the largest squared distance between vectors of length 1
+    everything = F.lit(float("inf"))  # no bound until a query has k results
     own_group = F.array(groups("of_queries"))
     first = kept(search_all(queries.select("id", "vector", own_group.alias("groups"), everything.alias("within")), "queries"),
                  "first-neighbours")
@@ -226,7 +226,7 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
         for found, scores in batches:
             q = matrix(found)
             score = scores.to_numpy(zero_copy_only=False).astype(float)
-            within = np.clip(np.nan_to_num(2 - 2 * score / (longest * np.linalg.norm(q, axis=1)), nan=4.0), 0, 4)
+            within = np.maximum(0, np.nan_to_num(2 - 2 * score / (longest * np.linalg.norm(q, axis=1)), nan=np.inf))
             near = [tree.within(p, quantile * w) for p, w in zip(projection.of_queries(q), within)]
             yield pa.StructArray.from_arrays([pa.array(within + ROUNDING), pa.array(near, pa.list_(pa.int32()))],
                                              ["within", "groups"])

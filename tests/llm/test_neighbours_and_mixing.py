@@ -39,6 +39,14 @@ def test_few_vectors_are_all_returned(spark):
     assert [tuple(r) for r in got] == [(0, 1, 2, 3.0), (0, 2, 1, 0.0)]
 
 
+def test_opposite_vectors_are_returned_where_all_must_be(spark):
+    x = np.random.default_rng(5).normal(size=(100, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([x, -x]))], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(frame, F.lit(True), k=200).groupBy("query_id").count().collect()
+    assert [r["count"] for r in got] == [199] * 200
+
+
 def test_mix_reaches_its_targets(spark):
     rng = np.random.default_rng(9)
     rows = [(i, " ".join(rng.choice(["alphabet", "building", "computer", "a", "b"], 20)), f"s{min(int(rng.exponential(2)), 5)}",
