@@ -3,6 +3,6 @@
 Each module holds one operator over DataFrames: nearest-neighbour search over
 embeddings, chat formatting, language identification, mixing to target
 weights, sequence packing, main-text extraction from web pages, quality
-classification, URL filtering, learned quality rules and near-duplicate
-detection. ``queries`` applies them to stored tables.
+classification, URL filtering, learned quality rules, near-duplicate
+detection, clustering, personal data and the alignment of tokenizers. ``queries`` applies them to stored tables.
 """

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverbed.llm import chat, language, mixing, neighbours, packing, pages, quality, rules, simhash, urls
+from riverbed.llm import (
+    alignment, chat, clustering, language, mixing, neighbours, packing, pages, privacy, quality, rules, simhash, urls,
+)
 from riverbed.llm.samples import once
 from riverbed.sources.tables import read_table
 
@@ -127,3 +129,26 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with digests of the final centroids."""
+    return clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data; patterned kinds are also counted and digested."""
+    found = privacy.with_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"), name="spans")
+    patterned = F.filter("spans", lambda s: s["kind"].isin(privacy.PATTERNED))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in privacy.PATTERNED]
+    return found.select("doc_id", *counts, F.sha2(listed(patterned), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), *alignment.vocabulary_paths())
