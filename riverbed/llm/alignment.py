@@ -43,10 +43,15 @@ class ByteTokenizer:
     def __init__(self, path: str):
         self.encoding = load_encoding(path)
         self.tokens = [self.encoding.decode_single_token_bytes(k) for k in range(self.encoding.n_vocab)]
+        self.lengths = np.array(list(map(len, self.tokens)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [self.encoding.encode_to_numpy(" " + t, disallowed_special=()) for t in texts]
 
+    def gives_back(self, ids: np.ndarray, content: bytes) -> bool:
+        """Whether the tokens make up ``content``. They are cut from it in order, so only their length can fall short."""
+        return int(self.lengths[ids].sum()) == len(content)
+
 
 class PieceTokenizer:
     """Pieces of the text, before which the tokenizer puts a space itself."""
@@ -56,10 +61,16 @@ class PieceTokenizer:
         ids = range(self.processor.get_piece_size())
         self.tokens = [bytes([int(piece[3:5], 16)]) if self.processor.is_byte(k) else piece.replace("▁", " ").encode()
                        for k, piece in zip(ids, map(self.processor.id_to_piece, ids))]
+        self.lengths = np.array(list(map(len, self.tokens)))
+
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, np.int64) for ids in self.processor.encode(texts, num_threads=1)]
 
+    def gives_back(self, ids: np.ndarray, content: bytes) -> bool:
+        """Whether the pieces make up ``content``; characters may have been changed before the text was cut."""
+        return b"".join(map(self.tokens.__getitem__, ids.tolist())) == content
+
 
 class Side:
     """One tokenizer's tokens of several texts, laid end to end."""
@@ -67,10 +78,12 @@ class Side:
     def __init__(self, tokenizer: ByteTokenizer | PieceTokenizer, ids: list[np.ndarray]):
         self.n = np.array([len(x) for x in ids], np.int64)
         self.ids = np.concatenate(ids).astype(np.int64) if ids else np.zeros(0, np.int64)
-        end = np.array(list(map(len, tokenizer.tokens)))[self.ids].cumsum()
-        self.frame = pd.DataFrame({"doc": np.arange(len(ids)).repeat(self.n), "start": np.append(0, end[:-1])[:len(end)],
-                                   "end": end, "token": np.arange(len(end))})
-        self.closes = np.zeros(len(end), bool)
+        self.vocabulary = len(tokenizer.tokens)
+        lengths = tokenizer.lengths[self.ids]
+        self.end = lengths.cumsum()
+        self.doc = np.arange(len(ids)).repeat(self.n)
+        self.starts = pd.DataFrame({"doc": self.doc, "start": self.end - lengths})
+        self.closes = np.zeros(len(self.ids), bool)
 
     def group(self) -> np.ndarray:
         return self.closes.cumsum() - self.closes
@@ -84,10 +97,10 @@ class Side:
 def close_groups(a: Side, b: Side) -> None:
     """Mark the tokens at which both sides end."""
     for here, there in ((a, b), (b, a)):
-        covering = pd.merge_asof(here.frame, there.frame, on="start", by="doc", suffixes=("", "_over"))
-        ends = covering[covering["end"] == covering["end_over"]]
-        here.closes[ends["token"]] = True
-        there.closes[ends["token_over"]] = True
+        over = pd.merge_asof(here.starts, there.starts.assign(token=np.arange(len(there.ids))), on="start", by="doc")["token"].to_numpy()
+        ends = here.end == there.end[over]
+        here.closes |= ends
+        there.closes[over[ends]] = True
 
 
 def linked_ids(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -101,11 +114,12 @@ def linked_ids(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     first, partners = np.searchsorted(group_b, group_a), np.bincount(group_b, minlength=1)[group_a]
     i = np.arange(len(group_a)).repeat(partners)
     j = np.arange(len(i)) - (partners.cumsum() - partners - first).repeat(partners)
-    doc = a.frame["doc"].to_numpy()[a.closes][group_a[i]]
-    order = np.lexsort((id_b[j], id_a[i], doc))
-    doc, left, right, n = doc[order], id_a[i][order], id_b[j][order], (n_a[i] * n_b[j])[order]
-    new = np.append(True, (doc[1:] != doc[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1]))[:len(doc)]
-    return doc[new], left[new], right[new], np.add.reduceat(n, np.flatnonzero(new)) if len(n) else n
+    pair = (a.doc[a.closes][group_a] * a.vocabulary + id_a)[i] * b.vocabulary + id_b[j]
+    order = np.argsort(pair)
+    pair, n = pair[order], (n_a[i] * n_b[j])[order]
+    new = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
+    rest, right = np.divmod(pair[new], b.vocabulary)
+    return *np.divmod(rest, a.vocabulary), right, np.add.reduceat(n, new) if len(n) else n
 
 
 class GroupPrinter:
@@ -121,6 +135,7 @@ class GroupPrinter:
         parts = np.empty(len(a.ids) + len(b.ids), object)
         parts[np.arange(len(a.ids)) + np.append(0, upto_b)[group_a]] = self.a[a.closes.astype(int), a.ids]
         parts[np.arange(len(b.ids)) + upto_a[group_b]] = self.b[b.closes.astype(int), b.ids]
+        parts = parts.tolist()
         ends = (a.n + b.n).cumsum().tolist()
         return [sha256("".join(parts[s:e])[:-1].encode()).hexdigest() for s, e in zip([0, *ends], ends)]
 
@@ -133,8 +148,8 @@ class Aligner:
     def align(self, keys: list[int | None], texts: list[str]) -> pa.RecordBatch:
         """A row of ``ALIGNED`` for each text that isn't empty and that both sides give back unchanged; all zeros for the others."""
         ids = list(zip(self.a.encode(texts), self.b.encode(texts)))
-        exact = [k for k, (text, found) in enumerate(zip(texts, ids)) if text and all(
-            b"".join(map(side.tokens.__getitem__, x.tolist())) == b" " + text.encode() for side, x in zip((self.a, self.b), found))]
+        exact = [k for k, (text, found) in enumerate(zip(texts, ids))
+                 if text and all(side.gives_back(x, b" " + text.encode()) for side, x in zip((self.a, self.b), found))]
         a, b = Side(self.a, [ids[k][0] for k in exact]), Side(self.b, [ids[k][1] for k in exact])
         close_groups(a, b)
         doc, left, right, n = linked_ids(a, b)
@@ -145,7 +160,7 @@ class Aligner:
             return every
 
         size = len(exact)
-        groups, links = np.bincount(a.frame["doc"][a.closes], minlength=size), np.zeros(size, np.int64)
+        groups, links = np.bincount(a.doc[a.closes], minlength=size), np.zeros(size, np.int64)
         np.add.at(links, doc, n)
         digests = dict(zip(exact, self.printer.digests(a, b)))
         starts = np.append(0, per_text(np.bincount(doc, minlength=size)).cumsum()).astype(np.int32)
