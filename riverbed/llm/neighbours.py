@@ -157,8 +157,9 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
     Queries are the rows of ``vectors`` where ``is_query`` holds, and a query is
     no neighbour of its own. Ties go to the smaller id. Vectors that are NULL or
     zero, hold NULL or non-finite numbers, or differ in width from most others
-    take no part, nor do rows without an id. The tree's splits come from about
-    ``TREE_ROWS`` vectors; every vector is in it.
+    take no part, nor do rows without an id. Rows that repeat an id count once;
+    where their vectors differ, the first in order counts. The tree's splits
+    come from about ``TREE_ROWS`` vectors; every vector is in it.
     """
     size = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v.cast("double"))
     rows = (vectors.where(F.col(key).isNotNull())
@@ -168,7 +169,8 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", embedding
     most = widths.orderBy(F.desc("n"), "width").first()
     if most is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == most["width"]).drop("size")
+    rows = (rows.where(F.size("vector") == most["width"])
+            .groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks")))
     equal = Window.partitionBy("hash", "vector").orderBy("id")
     distinct = kept(rows.select("id", "vector", F.xxhash64("vector").alias("hash"))
                     .withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1)

@@ -39,6 +39,15 @@ def test_few_vectors_are_all_returned(spark):
     assert [tuple(r) for r in got] == [(0, 1, 2, 3.0), (0, 2, 1, 0.0)]
 
 
+def test_repeated_rows_count_once(spark):
+    x = np.random.default_rng(6).normal(size=(40, 6)).round(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    once, more = (neighbours.nearest(f, F.col("vec_id") % 20 == 0) for f in (frame, frame.unionAll(frame.where("vec_id < 30"))))
+    assert sorted(map(tuple, more.collect())) == sorted(map(tuple, once.collect()))
+    assert more.groupBy("query_id").agg(F.countDistinct("vec_id").alias("n")).where("n = 20").count() == 2
+
+
 def test_opposite_vectors_are_returned_where_all_must_be(spark):
     x = np.random.default_rng(5).normal(size=(100, 24))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
