@@ -9,6 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one local process, so that all its tasks see the same disk."""
+    return bool(re.match(r"local(\[|$)", spark.sparkContext.master))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
@@ -24,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not re.match(r"local(\[|$)", sc.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="riverbed-")
     sc.setCheckpointDir(root)

@@ -38,7 +38,8 @@ def start_click_producer(requests: DataFrame, events_out: str, checkpoint: str,
                          trigger: str = SERVICE_TRIGGER) -> StreamingQuery:
     writer = (ops.click_events(requests).writeStream.outputMode("append").format("parquet")
               .option("path", events_out).option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    with state_settings(requests.sparkSession):
+        return with_trigger(writer, trigger).start()
 
 
 def event_stream(spark: SparkSession, events_out: str) -> DataFrame:

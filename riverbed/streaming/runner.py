@@ -14,11 +14,17 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riverbed.session import is_local
+
 AVAILABLE_NOW = "available"
 SERVICE_TRIGGER = "10 seconds"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+#: Its place in Spark 4.1. It writes to a local disk without starting a process for each file.
+LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -29,16 +35,25 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
 
 @contextmanager
 def state_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
-    """Settings for a stateful query started inside; the session's own come back afterwards.
+    """Settings for a query started inside; the session's own come back afterwards.
 
     State is kept in RocksDB (off-heap, spilling to local disk) unless the
-    session chose a store. ``partitions`` is the number of state partitions,
-    the session's shuffle partitions if not given. Both are fixed by a query's
-    first start: a restart takes them from its checkpoint.
+    session chose a store, and a batch saves only its changes. ``partitions``
+    is the number of state partitions, the session's shuffle partitions if not
+    given. Both are fixed by a query's first start: a restart takes them from
+    its checkpoint.
+
+    In a session of one local process the many small checkpoint files of a
+    stream are written in a cheaper way. That setting stays, for a stream's
+    source may read it only after the start.
     """
+    if is_local(spark) and spark.version.startswith("4.1.") and spark.conf.get(FILE_MANAGER, None) is None:
+        spark.conf.set(FILE_MANAGER, LOCAL_FILE_MANAGER)
     wanted = {}
     if spark.conf.get(STATE_STORE, DEFAULT_STORE) == DEFAULT_STORE:
         wanted[STATE_STORE] = ROCKSDB_STORE
+    if spark.conf.get(ROCKSDB_CHANGELOG, "false") == "false":
+        wanted[ROCKSDB_CHANGELOG] = "true"
     if partitions:
         wanted["spark.sql.shuffle.partitions"] = str(partitions)
     before = {k: spark.conf.get(k, None) for k in wanted}
