@@ -1,6 +1,7 @@
 import math
 
 from riverbed.plans.landed_csv import run_landed_csv
+from riverbed.sources.csv import csv_headers
 
 
 def test_files_are_judged_by_their_own_header(spark, tmp_path):
@@ -21,3 +22,20 @@ def test_files_are_judged_by_their_own_header(spark, tmp_path):
     assert got == {("ventes", 'Tu"nis,\nNord', 1): 5.0, ("ventes", "", 2): 4.0, ("etudiants", "Info", 2): 13.5}
     rejected = {r["path"].split("/")[-1]: r["reason"] for r in spark.read.json(f"{out}/ventes/quarantine").collect()}
     assert rejected == {"empty.csv": "empty", "marked.csv": "bad_header", "order.csv": "bad_header", "number.csv": "bad_number"}
+
+
+def test_headers_of_files_read_in_parts(spark, tmp_path):
+    # Made-up files of several thousand lines, with and without a byte-order mark and a last line end.
+    lines = "\n".join(f"é{k},x" for k in range(9000))
+    files = {"plain": "a,b\n" + lines, "ended": "a,b\r\n" + lines + "\n", "marked": "﻿a,b\n" + lines, "marked_ended": "﻿a,b\n" + lines + "\n",
+             "one_line": "a,b", "only_mark": "﻿", "blank": "\n" + lines, "empty": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = {r["path"].split("/")[-1]: r["header"] for r in csv_headers(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {"plain": "a,b", "ended": "a,b", "marked": "﻿a,b", "marked_ended": "﻿a,b",
+                   "one_line": "a,b", "only_mark": None, "blank": None, "empty": None}
