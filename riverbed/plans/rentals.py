@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.operators import rentals as ops
-from riverbed.operators import stations
+from riverbed.operators import stations, trip_network, trip_weather
 from riverbed.plans.rentals_report import rentals_sql_report as _report
 from riverbed.sources.tables import read_table
 
@@ -36,6 +36,21 @@ def rental_count(spark, tables_dir):
     return ops.rental_count(trips(spark, tables_dir))
 
 
+def trips_with_weather(spark, tables_dir):
+    """Every trip with the latest weather reading at or before its start."""
+    return trip_weather.with_weather(trips(spark, tables_dir), read_table(spark, tables_dir, "weather_lines"))
+
+
+def station_influence(spark, tables_dir):
+    """How much of the trip network flows through each station."""
+    return trip_network.influence(trips(spark, tables_dir))
+
+
+def overnight_rebalancing(spark, tables_dir):
+    """Which bikes to carry between stations each night."""
+    return trip_network.overnight_moves(trips(spark, tables_dir))
+
+
 def total_revenue(spark, tables_dir):
     return ops.total_revenue(trips(spark, tables_dir))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbed.operators import sensor_history
+from riverbed.operators import sensor_history, sensor_levels, sensor_summaries
 from riverbed.operators import sensors as ops
 from riverbed.session import work_dir
 from riverbed.sources.tables import read_table, stream_table
@@ -60,6 +60,19 @@ def sensor_history_build(spark, tables_dir):
     return streams.read_history(spark, f"{out}/history")
 
 
+def sensor_level_shifts(spark, tables_dir):
+    """Sensors whose level has shifted lastingly, and since when."""
+    return sensor_levels.level_shifts(readings(spark, tables_dir))
+
+
+def sensor_span_quantiles(spark, tables_dir, spans=None):
+    """Store daily summaries as readings arrive, and answer spans of days from these alone."""
+    out = work_dir(spark, "sensor-summaries")
+    finish(streams.start_summaries(stream_table(spark, tables_dir, "sensor_readings"), f"{out}/summaries",
+                                   f"{out}/_checkpoint", AVAILABLE_NOW))
+    return sensor_summaries.span_quantiles(streams.read_summaries(spark, f"{out}/summaries"), spans)
+
+
 # DuckDB orders NaN above every number too, and its avg of a NaN is NaN.
 _STATUS = ("CASE WHEN contains(capteur, 'TEMP') THEN coalesce(valeur > 35, false) "
            "WHEN contains(capteur, 'HUM') THEN coalesce(valeur > 80, false) ELSE false END")
@@ -98,3 +111,14 @@ d AS (SELECT capteur, any_value(mediane) AS mediane, median(abs(valeur - mediane
 SELECT id, "timestamp", capteur, valeur, unite, mediane, ecart FROM r JOIN d USING (capteur)
 WHERE abs(valeur - mediane) > 7.413 * ecart
 """
+SENSOR_LEVEL_SHIFTS_SQL = """
+WITH r AS (SELECT DISTINCT id, "timestamp" AS moment, capteur, valeur, unite FROM sensor_readings
+           WHERE capteur IS NOT NULL AND "timestamp" IS NOT NULL AND isfinite(valeur)),
+s AS (SELECT capteur, count(*) AS n, avg(valeur) AS m, stddev_pop(valeur) AS s FROM r GROUP BY capteur),
+d AS (SELECT DISTINCT capteur, moment, n, s, abs(sum(valeur - m) OVER (PARTITION BY capteur ORDER BY moment)) AS distance FROM r JOIN s USING (capteur)),
+t AS (SELECT capteur, arg_min(moment, (-round(distance, 6), moment)) AS last_old, max(distance) / (any_value(s) * sqrt(any_value(n))) AS strength
+      FROM d WHERE s > 0 GROUP BY capteur)
+SELECT capteur, min(moment) FILTER (WHERE moment > last_old) AS shifted_at, avg(valeur) FILTER (WHERE moment <= last_old) AS mean_before,
+       avg(valeur) FILTER (WHERE moment > last_old) AS mean_after, any_value(strength) AS strength
+FROM r JOIN t USING (capteur) WHERE strength > 1.628 GROUP BY capteur
+"""
