@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverbed.operators import message_index
 from riverbed.operators import text as ops
 from riverbed.session import work_dir
 from riverbed.sources.tables import read_table
@@ -41,6 +42,13 @@ def text_rejection_summary(spark, tables_dir):
     return ops.rejection_summary(ops.text_routes(messages(spark, tables_dir)))
 
 
+def message_search(spark, tables_dir, searches=("retard livraison", "Facture client", "support ticket weather")):
+    """Index all messages once, and list the best matches for each search from the index alone."""
+    index = f"{work_dir(spark, 'message-index')}/index"
+    message_index.write_index(messages(spark, tables_dir), index)
+    return message_index.search(spark, index, searches)
+
+
 def text_cleaning_stream(spark, tables_dir):
     """Replay the message topic through the streaming cleaner and read both outputs back."""
     out = work_dir(spark, "text-cleaning")
