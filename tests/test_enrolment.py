@@ -82,3 +82,19 @@ def test_report_layout(spark, tables_small):
 
 def test_sales_validation_still_matches(spark, tables_odd):
     assert_same_rows(sales.sales_validation(spark, tables_odd), sales.SALES_VALIDATION_SQL, tables_odd)
+
+
+def test_report_lists_every_student_and_mean(spark, tables_small):
+    _, rows = py_students(spark, tables_small)
+    rosters, grades = {}, {}
+    for _, _, _, name, programme, grade, group in rows:
+        rosters.setdefault(group, []).append(name)
+        grades.setdefault(programme, []).append(grade)
+    lines = [r["line"] for r in plans.enrolment_report(spark, tables_small).orderBy("position").collect()]
+    k = lines.index("Statistiques par filiere")
+    assert lines[4:k - 1] == [f"{group} : {', '.join(names)}" for group, names in rosters.items()]
+    assert len(lines[k + 1:]) == len(grades)
+    for line, (programme, of) in zip(lines[k + 1:], grades.items()):
+        head, mean = line.split(" etudiant(s), moyenne generale = ")
+        assert head == f"{programme} : {len(of)}"
+        assert float(mean) == pytest.approx(sum(of) / len(of), abs=0.0051, nan_ok=True)
