@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
-GROUP_DOCUMENTS = 4096
+#: Pieces packed together by one task; with their ids they take 4 KB each at most.
+GROUP_PIECES = 8192
 #: Bytes of token ids in a batch that a task returns.
 BATCH_BYTES = 1 << 23
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -122,13 +123,18 @@ def pack(pieces: DataFrame, groups: int, key: str = "doc_id", sequence_tokens: i
     return pieces.select(group, "*").groupBy("_group").applyInArrow(place, schema)
 
 
-def group_count(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
-    """How many groups give each the pieces of about ``group_documents`` documents."""
-    return max(1, -(-docs.count() // group_documents))
+def group_count(docs: DataFrame, text: str = "text", sequence_tokens: int = SEQUENCE_TOKENS,
+                group_pieces: int = GROUP_PIECES) -> int:
+    """How many groups give each ``group_pieces`` pieces on average at most, however long the texts are.
+
+    A token stands for one byte or more, so the bytes of a text bound its pieces before it is tokenized.
+    """
+    most = F.floor(F.coalesce(F.octet_length(text), F.lit(0)) / sequence_tokens) + 1
+    return max(1, -(-(docs.agg(F.sum(most)).first()[0] or 0) // group_pieces))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
-                   sequence_tokens: int = SEQUENCE_TOKENS, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+                   sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Tokenize, cut and pack ``docs``: a row for each piece with its ids and its place."""
     pieces = token_pieces(docs, vocabulary, key, text, sequence_tokens)
-    return pack(pieces, group_count(docs, group_documents), key, sequence_tokens)
+    return pack(pieces, group_count(docs, text, sequence_tokens, group_pieces), key, sequence_tokens)

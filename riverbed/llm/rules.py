@@ -1,8 +1,9 @@
 """Quality rules learned from labelled text statistics and applied as a Spark conditional expression.
 
-The learner covers the rejected class rule by rule: it grows a conjunction of
-thresholds on two thirds of the rows, prunes it on the rest, keeps it while it
-is precise enough, then goes on without the rows that the rule covers.
+Fixed base rules reject first, and the learner sees only what they let pass. It
+covers the rejected class rule by rule: it grows a conjunction of thresholds on
+two thirds of the rows, prunes it on the rest, keeps it while it is precise
+enough, then goes on without the rows that the rule covers.
 """
 
 from __future__ import annotations
@@ -118,7 +119,12 @@ def _covered(rule: Rule, table: dict[str, np.ndarray]) -> np.ndarray:
     return np.logical_and.reduce([c.holds(table) for c in rule]) if rule else np.ones(len(next(iter(table.values()))), bool)
 
 
-def _grow(table: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
+def merged(rule: Rule) -> Rule:
+    """The same rule with one bound on each side of a statistic: the last one added, which is the tightest."""
+    return tuple({(c.statistic, c.above): c for c in rule}.values())
+
+
+def grow(table: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
     """Add the condition with the most information gained over the bad rows, until only these are left."""
     rule: Rule = ()
     inside = np.ones(len(bad), bool)
@@ -157,9 +163,10 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, seed: int = 7) ->
     while len(rules) < MAX_RULES and bad.sum() >= MIN_COVERED:
         grows = rng.random(len(bad)) < 2 / 3
         part = lambda mask: {k: v[mask] for k, v in table.items()}
-        rule = _grow(part(grows), bad[grows])
+        rule = grow(part(grows), bad[grows])
         if (~grows).any():
             rule = _prune(rule, part(~grows), bad[~grows])
+        rule = merged(rule)
         inside = _covered(rule, table)
         if not rule or (inside & bad).sum() < MIN_COVERED or (inside & bad).sum() < MIN_PRECISION * inside.sum():
             break
@@ -170,10 +177,13 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, seed: int = 7) ->
 
 def fit_rules(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
               max_documents: int = MAX_DOCUMENTS) -> list[Rule]:
-    """Learn from the texts of about ``max_documents`` rows (all, if fewer) labelled 0 (bad) or 1."""
+    """Learn from the texts of about ``max_documents`` rows (all, if fewer) labelled 0 (bad) or 1.
+
+    Texts that fail the base rules teach nothing. Without enough bad texts among the others there are no rules.
+    """
     rows = bounded_sample(labelled.where(F.col(label).isin(0, 1)), F.col(key), max_documents)
     rows = with_counts(rows.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.col(text).alias("text")))
-    got = rows.select("key", "label", *[v.alias(k) for k, v in statistics().items()]).toArrow().sort_by("key")
+    got = rows.where(~base_failed()).select("key", "label", *[v.alias(k) for k, v in statistics().items()]).toArrow().sort_by("key")
     table = {k: got[k].to_numpy().astype(float) for k in statistics()}
     return learn_rules(table, got["label"].to_numpy() == 0)
 

@@ -17,7 +17,7 @@ def test_packed_ids_are_the_documents(spark):
     folder = os.environ["TOKENIZER_DIR"]
     rows = [(i, t, 0, "old") for i, t in enumerate(TEXTS * 4)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, offset int, sequence_id string")
-    pieces = packing.pack_documents(frame, packing.vocabulary_path(folder), group_documents=10).collect()
+    pieces = packing.pack_documents(frame, packing.vocabulary_path(folder), group_pieces=30).collect()
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     found, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -38,6 +38,17 @@ def test_packed_ids_are_the_documents(spark):
     assert packing.pack_documents(frame.limit(0), packing.vocabulary_path(folder)).count() == 0
 
 
+def test_groups_stay_small_with_very_long_documents(spark):
+    lengths = np.random.default_rng(5).integers(1, 3000, 4000).tolist() + [2_000_000] * 3
+    frame = spark.createDataFrame([(i, "a b " * (n // 4)) for i, n in enumerate(lengths)], "doc_id long, text string")
+    packed = packing.pack_documents(frame, packing.vocabulary_path(), group_pieces=2000)
+    groups = packed.groupBy(F.shiftright("sequence_id", 32)).agg(
+        F.count("*"), F.sum("length"), F.countDistinct("sequence_id")).collect()
+    assert len(groups) > 3 and max(g[1] for g in groups) < 1.2 * 2000
+    filled = sum(g[2] for g in groups) / (packing.SEQUENCE_TOKENS * sum(g[3] for g in groups))
+    assert filled > 0.99
+
+
 def test_first_fit_takes_the_leftmost_sequence_with_room():
     lengths = np.sort(np.random.default_rng(2).integers(1, 1025, 500))[::-1]
     free, want = [], []

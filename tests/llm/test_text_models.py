@@ -100,3 +100,27 @@ def test_learned_rules_separate_and_keep(spark, docs):
     assert np.mean([r["kept"] == bool(r["quality"]) for r in known]) > 0.95
     assert not got[900]["kept"] and not got[901]["kept"] and not got[903]["kept"]
     assert rules.fit_rules(docs.limit(0)) == []
+
+
+def test_first_condition_is_that_of_a_plain_search():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        table = {name: rng.integers(0, 9, 40).astype(float) for name in ("a", "b")}
+        bad = rng.random(40) < 0.2 + 0.6 * (table["a"] > 5)
+
+        def gain(name, above, threshold):
+            held = [b for v, b in zip(table[name], bad) if (v > threshold) == above]
+            return sum(held) * (np.log2(sum(held) / len(held)) - np.log2(bad.mean())) if any(held) else -1.0
+
+        best = max(gain(name, above, x) for name in table for above in (False, True) for x in range(9))
+        rule = rules.grow(table, bad)
+        assert gain(rule[0].statistic, rule[0].above, rule[0].threshold) == pytest.approx(best)
+        short = rules.merged(rule)
+        assert len({(c.statistic, c.above) for c in short}) == len(short)
+        inside = lambda conditions: np.logical_and.reduce([c.holds(table) for c in conditions])
+        assert (inside(short) == inside(rule)).all()
+
+
+def test_rules_learn_nothing_that_the_base_rules_cover(spark):
+    rows = [(i, "again and again it says " * 9 if i % 2 else " ".join(f"word{i + k}" for k in range(20)), 1 - i % 2) for i in range(200)]
+    assert rules.fit_rules(spark.createDataFrame(rows, "doc_id long, text string, quality int")) == []
