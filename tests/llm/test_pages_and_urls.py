@@ -16,7 +16,7 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 
 
 def test_main_text_of_a_marked_article():
-    assert pages.main_text(pages.page_lines(PAGE), []) == "Title & more\nOne <b> two\nThree\nFour 2 < 3"
+    assert pages.own_text(pages.page_lines(PAGE)) == "Title & more\nOne <b> two\nThree\nFour 2 < 3"
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
@@ -65,6 +65,27 @@ def test_copies_are_compared_with_the_next_differing_page(spark):
     assert texts(spark, [site + x for x in sources]) == sources
 
 
+def test_partitions_and_blocks_change_no_text(spark):
+    site = "<div>Our site</div><div>Notice of the day</div>{}<div>Call us</div>"
+    rows = [(i, f"http://{'ab'[i % 2]}.example/{i // 6}/{i:03}",
+             site.format(f"<article><p>Marked {i}</article>" if i % 7 == 0 else f"<div>Text {i // 4} of its own</div>" * (1 + i % 3)))
+            for i in range(120)]
+    frame = spark.createDataFrame(rows * 2, "page_id long, url string, html string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    found = []
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for partitions, block in ((1, 1000), (8, 1000), (50, 1000), (8, 7), (3, 40)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            got = pages.extract_pages(frame.repartition(partitions), block_pages=block, edge_pages=20).collect()
+            found.append(sorted(map(tuple, got)))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found[0]) == 240 and all(x == found[0] for x in found)
+    assert not any("site" in text or "Notice" in text or "Call" in text for _, _, text in found[0])
+
+
 @pytest.mark.parametrize("url,host,path,rule,verdict", [
     ("https://WWW.Example.com/en/1?x=/fr/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("http://m.example.com/en/1#top", "m.example.com", "/en/1", "example.com/en/", "block"),
