@@ -16,7 +16,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.samples import once
@@ -24,7 +24,8 @@ from riverbed.llm.samples import once
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 MAX_DOCUMENTS = 20_000
-VOCABULARY = 60_000
+#: Words that the model knows of each language.
+VOCABULARY = 15_000
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
 HELD_COUNTS = 100_000
@@ -101,8 +102,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Learn from the rows of ``labelled`` whose text and language are not NULL.
 
     At most about ``max_documents`` of each language are read. The driver gets
-    the ``vocabulary`` most frequent pairs of language and word, by share of
-    the language's words; n-grams are counted over these words.
+    the ``vocabulary`` most frequent words of each language, so that no language
+    takes another's place; n-grams are counted over these words.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -114,9 +115,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     part = rows.where(draw < share[F.col("lang")])
     counts = (part.mapInArrow(_word_counts, "lang string, word string, n long")
               .groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    top = (counts.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "word")
-           .limit(vocabulary).select("lang", "word", "n").toArrow())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = (counts.withColumn("place", place).where(F.col("place") <= vocabulary)
+           .orderBy("place", "lang").select("lang", "word", "n").toArrow())
 
     column = {k: i for i, k in enumerate(languages)}
     words: dict[str, int] = {}

@@ -36,6 +36,15 @@ def test_language_of_known_and_unseen_words(spark, docs):
     assert got[1]["lang_score"] > 0.5 and got[3]["lang_score"] == 0
 
 
+def test_each_language_has_its_own_share_of_the_vocabulary(spark):
+    # Made-up words: one language repeats a few, the other has many rare ones.
+    rows = [("aa", "ga bu zo meu " * 20)] * 5 + [("bb", " ".join("lo" + "abcdefghij"[i % 10] * (i // 10 + 1) for i in range(60)))]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    model = language.fit_languages(labelled, vocabulary=3)
+    assert set(model.words) == {"bu", "ga", "meu", "loa", "loaa", "loaaa"}
+    assert language.language_scores(["ga meu", "loj lob"], model)[0] == ["aa", "bb"]
+
+
 def test_language_without_training_rows(spark, docs):
     model = language.fit_languages(docs.limit(0))
     assert {r["lang_pred"] for r in language.identify_language(docs, model).collect()} == {"und"}
