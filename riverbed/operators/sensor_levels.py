@@ -50,6 +50,7 @@ def level_shifts(readings: DataFrame, strength: float = SHIFT_STRENGTH) -> DataF
     order = F.struct(-F.round("distance", SUM_DECIMALS), F.col("timestamp"))
     found = sums.groupBy("capteur").agg(F.min_by("old", order).alias("old"), F.sum("squares").alias("squares"),
                                         F.first("all_n").alias("n"), F.first("all_total").alias("total"))
-    return (found.withColumn("strength", F.try_divide(F.col("old.distance"), F.sqrt("squares"))).where(F.col("strength") > strength)
+    return (found.withColumn("strength", F.try_divide(F.col("old.distance"), F.sqrt("squares")))
+            .where((F.col("strength") > strength) & (F.round("old.distance", SUM_DECIMALS) > 0))
             .select("capteur", F.col("old.next").alias("shifted_at"), (F.col("old.total") / F.col("old.n")).alias("mean_before"),
                     ((F.col("total") - F.col("old.total")) / (F.col("n") - F.col("old.n"))).alias("mean_after"), "strength"))

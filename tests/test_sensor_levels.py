@@ -35,6 +35,12 @@ def test_a_shift_is_found_where_it_begins(spark):
     assert got["jump"]["mean_after"] - got["jump"]["mean_before"] == pytest.approx(2, abs=0.3)
 
 
+def test_a_constant_value_is_no_shift_whatever_its_rounding(spark):
+    # Made-up readings: all lines of a sensor but the last at one instant, each with a value that sums can't hold exactly.
+    rows = [(k, START + timedelta(hours=k // (n - 1)), f"{value}-{n}", value, None) for value in (0.1, 20.3, 0.7) for n in range(5, 40) for k in range(n)]
+    assert sensor_levels.level_shifts(spark.createDataFrame(rows, READING)).count() == 0
+
+
 def check_quantiles(found, values):
     assert found
     for r in found:
