@@ -11,6 +11,8 @@ from riverbed.operators.sensors import READING_COLUMNS
 SHIFT_STRENGTH = 1.628
 #: Sums closer than this are equal; they differ by rounding alone.
 SUM_DECIMALS = 6
+#: Readings are dealt out over this many tasks, however few could hold them, so that each needs little memory.
+READING_PARTITIONS = 200
 
 
 def finite_readings(readings: DataFrame) -> DataFrame:
@@ -23,10 +25,13 @@ def level_shifts(readings: DataFrame, strength: float = SHIFT_STRENGTH) -> DataF
 
     Repeated readings count once. The running sum is built within each day and
     starts from the sum of the days before, so a sensor with very many readings
-    is spread over its days.
+    is spread over its days. Readings are dealt out by sensor and day before
+    repeated ones are dropped: nearly all differ, and a task that reads a large
+    file would otherwise hold all of its readings in memory.
     """
-    instants = (finite_readings(readings).select(*READING_COLUMNS).distinct()
-                .groupBy("capteur", F.to_date("timestamp").alias("day"), "timestamp")
+    by_day = (finite_readings(readings).select(F.to_date("timestamp").alias("day"), *READING_COLUMNS)
+              .repartition(READING_PARTITIONS, "capteur", "day"))
+    instants = (by_day.distinct().groupBy("capteur", "day", "timestamp")
                 .agg(F.count("*").alias("n"), F.avg("valeur").alias("mean"), F.var_pop("valeur").alias("spread")))
     sensor = Window.partitionBy("capteur")
     days = (instants.groupBy("capteur", "day")

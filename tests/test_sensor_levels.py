@@ -71,3 +71,11 @@ def test_late_readings_join_their_own_day(spark, tmp_path):
         finish(streams.start_summaries(stream, str(tmp_path / "summaries"), str(tmp_path / "checkpoint"), AVAILABLE_NOW))
     got = sensor_summaries.span_quantiles(streams.read_summaries(spark, str(tmp_path / "summaries")), [(START.date(), START.date())]).collect()
     assert [(r["n_readings"], r["q50"]) for r in got] == [(100, pytest.approx(49.5, abs=1))]
+
+
+def test_readings_are_dealt_out_before_repeated_ones_are_dropped(spark):
+    # A made-up reading; the plan is what counts: no task may hold the different readings of a whole file.
+    shifts = sensor_levels.level_shifts(spark.createDataFrame([(1, START, "s", 1.0, None)], READING))
+    plan = shifts._jdf.queryExecution().executedPlan().toString()
+    lowest = [line for line in plan.splitlines() if "HashAggregate" in line or "Exchange" in line][-1]
+    assert "hashpartitioning(capteur" in lowest and str(sensor_levels.READING_PARTITIONS) in lowest
