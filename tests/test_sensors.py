@@ -43,3 +43,17 @@ def test_status_rules_on_built_rows(spark):
                    6: "NORMAL", 7: "ANORMAL", 8: "NORMAL", 9: "NORMAL"}
     alert_ids = sorted(r["id"] for r in ops.alerts(df).collect())
     assert alert_ids == [2, 3, 4, 5, 6, 7, 8]
+
+
+def test_a_batch_of_many_files_takes_few_tasks(spark, tmp_path):
+    from riverbed.streaming.runner import AVAILABLE_NOW, finish
+    from riverbed.streaming.sensors import read_snapshot, start_running_stats
+    (tmp_path / "in").mkdir()
+    for k in range(60):
+        (tmp_path / "in" / f"{k}.csv").write_text(f"id,timestamp,capteur,valeur,unite\n{k},2024-01-01 00:00:00,T,{k}.0,C\n")
+    query = start_running_stats(spark, str(tmp_path / "in"), str(tmp_path / "out"), trigger=AVAILABLE_NOW)
+    finish(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 60
+    assert [(r["capteur"], r["nombre_mesures"], r["valeur_max"]) for r in read_snapshot(spark, str(tmp_path / "out")).collect()] == [("T", 60, 59.0)]
