@@ -51,6 +51,15 @@ def texts(spark, sources):
     return [r["text"].split("\n") for r in pages.extract_pages(frame).orderBy("page_id").collect()]
 
 
+def test_marked_articles_are_compared_with_their_neighbours_too(spark):
+    page = ("<nav>News</nav><h1>Our site</h1><h1>Title {0}</h1><article><h2>News</h2><p>Terms of use<p>Text {1}</article>"
+            "<div>Call us</div><div class=ad>Buy {0}</div>")
+    rows = [(i, f"http://h.example/{i}", page.format(i // 2, i // 2)) for i in range(6)] + [(9, "http://alone.example/", page.format(9, 9))]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.extract_pages(frame).collect()}
+    assert got == {i: f"Title {i // 2}\nNews\nTerms of use\nText {i // 2}" for i in range(6)} | {9: "News\nTerms of use\nText 9"}
+
+
 @pytest.mark.parametrize("notices", [3, 40])
 def test_long_notices_around_a_short_text_go(spark, notices):
     site = [f"Notice {k} that every page of this site repeats at some length" for k in range(notices)]
