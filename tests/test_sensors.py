@@ -57,3 +57,26 @@ def test_a_batch_of_many_files_takes_few_tasks(spark, tmp_path):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(s.numTasks for s in stages if s) < 60
     assert [(r["capteur"], r["nombre_mesures"], r["valeur_max"]) for r in read_snapshot(spark, str(tmp_path / "out")).collect()] == [("T", 60, 59.0)]
+
+
+def test_a_monitor_writes_plain_files_and_goes_on_from_others(spark, tmp_path):
+    from riverbed.streaming.runner import AVAILABLE_NOW, finish
+    from riverbed.streaming.sensors import read_alerts, read_snapshot, start_sensor_monitor_advanced
+    out = tmp_path / "out"
+    (tmp_path / "in").mkdir()
+
+    def receive(k):
+        (tmp_path / "in" / f"{k}.csv").write_text(f"id,timestamp,capteur,valeur,unite\n{k},2024-01-01 00:00:00,TEMP,{k}.0,C\n")
+        finish(*start_sensor_monitor_advanced(spark, str(tmp_path / "in"), str(out), trigger=AVAILABLE_NOW))
+        return {p for p in out.rglob(".*.crc") if p.with_name(p.name[1:-4]).exists() and "sources" not in p.parts}
+
+    spark.conf.set("fs.file.impl", "org.apache.hadoop.fs.LocalFileSystem")
+    try:
+        before = receive(40)
+    finally:
+        spark.conf.unset("fs.file.impl")
+    assert before
+    assert receive(50) <= before and receive(60) <= before
+    assert spark.conf.get("fs.file.impl", None) is None
+    assert [(r["nombre_mesures"], r["moyenne_valeur"]) for r in read_snapshot(spark, str(out)).collect()] == [(3, 50.0)]
+    assert sorted(r["id"] for r in read_alerts(spark, str(out), with_status=True).collect()) == [40, 50, 60]
