op10_simhash_groups: compare only fingerprints that share a part of their bits

Symptom: Linking near duplicates cost more CPU per document the more documents there were.
Evidence: Comparing fingerprints took 51 task seconds on 0.51 GB, for it counted the differing bits of nearly all pairs in a tile.
Fix: Two fingerprints within 4 bits agree on one of five parts of their bits, so each tile is sorted by each part and only neighbours in that order are compared.
Effect: at 0.6 GB of input CPU 558 -> 362 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 12182 -> 2164 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 6.26 GB, longest task 527 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 417 -> 315 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -3,9 +3,10 @@
 Distinct fingerprints are dealt into tiles by their number of set bits. Two
 fingerprints differ in at least as many bits as these numbers do, so only
 tiles whose numbers lie within the radius are compared. A pair of tiles is one
-task: it takes the exclusive or of all pairs and counts bits. Of the links it
-finds, a task returns a spanning forest, so that large groups of near copies
-cost no more rows than they have members.
+task: it takes the exclusive or of the pairs that share a part of their bits,
+as all near ones do, and counts bits. Of the links it finds, a task returns a
+spanning forest, so that large groups of near copies cost no more rows than
+they have members.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 TILE = 1 << 17
-STRIP = 512
+STRIP = 128
 HELD_LINKS = 2_000_000
 #: Row v holds the bits of the byte v, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -73,51 +74,62 @@ def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
             root[:] = above
 
 
-def _strips(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that puts similar codes together, and the bounds of set bits in each quarter for each strip."""
-    quarters = np.bitwise_count(codes.view(np.uint16).reshape(-1, 4)).astype(np.int64)
-    order = np.lexsort(quarters.T)
-    starts = np.arange(0, len(codes), STRIP)
-    return order, np.minimum.reduceat(quarters[order], starts), np.maximum.reduceat(quarters[order], starts)
+def _strips(values: np.ndarray, sets: np.ndarray, several: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """An order by value, then set, and for each strip in it the least and greatest value and the set.
+
+    ``several`` stands for the set where a strip has more than one.
+    """
+    order = np.lexsort((sets, values))
+    values, sets = values[order], sets[order]
+    starts = np.arange(0, len(values), STRIP)
+    alike = np.minimum.reduceat(sets, starts) == np.maximum.reduceat(sets, starts)
+    return order, values[starts], np.maximum.reduceat(values, starts), np.where(alike, sets[starts], several)
 
 
 def close_groups(left: np.ndarray, right: np.ndarray | None, radius: int) -> np.ndarray:
     """Smallest row linked, directly or over others, to each row of ``left`` then ``right``.
 
     Links are pairs across the two, or within ``left`` if there is no
-    ``right``, that differ in at most ``radius`` bits.
+    ``right``, that differ in at most ``radius`` bits. Of ``radius`` + 1 parts
+    of the 64 bits, such a pair has at least one in common. So the codes are
+    sorted by each part in turn, and only strips that can share a value of it
+    are compared. Strips that already belong to one set are left out.
     """
     other = left if right is None else right
     offset = 0 if right is None else len(left)
     root = np.arange(len(left) + (0 if right is None else len(right)))
     if not len(left) or not len(other):
         return root
-    (order_a, low_a, high_a), (order_b, low_b, high_b) = _strips(left), _strips(other)
-    gap = sum(np.maximum(0, np.maximum(low_a[:, None, q] - high_b[None, :, q], low_b[None, :, q] - high_a[:, None, q]))
-              for q in range(4))
-    a, b = left[order_a], other[order_b]
     held: list[tuple[np.ndarray, np.ndarray]] = []
     waiting = 0
 
     def settle() -> None:
+        nonlocal waiting
         if held:
             _merge(root, np.concatenate([x for x, _ in held]), np.concatenate([y for _, y in held]))
             held.clear()
-
-    for s, t in np.argwhere(gap <= radius):
-        if right is None and t < s:
-            continue
-        near = np.bitwise_count(a[s * STRIP:(s + 1) * STRIP, None] ^ b[None, t * STRIP:(t + 1) * STRIP]) <= radius
-        i, j = np.nonzero(near)
-        if len(i):
-            i, j = order_a[i + s * STRIP], order_b[j + t * STRIP] + offset
-            apart = root[i] != root[j]
-            held.append((i[apart], j[apart]))
-            waiting += int(apart.sum())
-            if waiting > HELD_LINKS:
-                settle()
-                waiting = 0
-    settle()
+            waiting = 0
+
+    ends = [64 * k // (radius + 1) for k in range(radius + 2)]
+    for start, end in zip(ends, ends[1:]):
+        part = np.uint64((1 << end) - (1 << start))
+        order_a, low_a, high_a, set_a = _strips(left & part, root[:len(left)], -1)
+        order_b, low_b, high_b, set_b = _strips(other & part, root[offset:], -2)
+        a, b = left[order_a], other[order_b]
+        meet = (low_a[:, None] <= high_b) & (low_b <= high_a[:, None]) & (set_a[:, None] != set_b)
+        for s, t in np.argwhere(meet):
+            if right is None and t < s:
+                continue
+            near = np.bitwise_count(a[s * STRIP:(s + 1) * STRIP, None] ^ b[None, t * STRIP:(t + 1) * STRIP]) <= radius
+            i, j = np.nonzero(near)
+            if len(i):
+                i, j = order_a[i + s * STRIP], order_b[j + t * STRIP] + offset
+                apart = root[i] != root[j]
+                held.append((i[apart], j[apart]))
+                waiting += int(apart.sum())
+                if waiting > HELD_LINKS:
+                    settle()
+        settle()
     return root
 
 

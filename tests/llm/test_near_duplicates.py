@@ -52,6 +52,26 @@ def test_close_groups_find_every_link(two_tiles):
     assert dict(enumerate(got.tolist())) == groups_of(range(len(codes)), [tuple(map(int, x)) for x in near])
 
 
+@pytest.mark.parametrize("radius", [0, 1, 4, 70])
+def test_close_groups_of_one_large_group_of_near_copies(radius):
+    rng = np.random.default_rng(4)
+    codes = np.full(600, 0x0123456789ABCDEF, np.uint64)
+    for _ in range(5):
+        codes ^= np.uint64(1) << rng.integers(0, 64, 600, dtype=np.uint64)
+    codes = rng.permutation(np.unique(np.concatenate([codes, rng.integers(0, 2**63, 300, dtype=np.uint64)])))
+    near = np.argwhere(np.triu(np.bitwise_count(codes[:, None] ^ codes) <= radius, 1)).tolist()
+    assert dict(enumerate(simhash.close_groups(codes, None, radius).tolist())) == groups_of(range(len(codes)), near)
+
+
+def test_close_groups_compare_few_pairs_of_unlike_codes(monkeypatch):
+    compared = []
+    count = np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda bits: compared.append(bits.size) or count(bits))
+    codes = np.random.default_rng(6).integers(0, 2**63, 20_000, dtype=np.uint64)
+    simhash.close_groups(codes[:10_000], codes[10_000:], 4)
+    assert sum(compared) < 10_000**2 / 5
+
+
 def test_groups_of_documents(spark):
     # Made-up texts with exact copies, one-word changes, empty texts and a repeated row.
     rng = random.Random(5)
