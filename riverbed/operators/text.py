blocklist_history_stream: look for whole words only where a text begins like one

Symptom: Checking messages against the block list cost far more CPU than reading and writing them.
Evidence: One stage took 42 of about 48 task seconds for 363,600 messages: it built every substring of every word length and normalised each text three times.
Fix: Substrings of the shortest word's length are looked up first, and the other lengths only follow where a word begins like that; the length check no longer repeats the normalising.
Effect: at 1 GB of input CPU 886 -> 393 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 59 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4234 -> 1296 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 158 -> 32 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 845 -> 351 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -87,10 +87,10 @@ def text_blocklist_validate(messages: DataFrame, blocked: DataFrame, since: str
     messages whose ``ts`` is that time or later; without it, to all.
 
     Only messages that pass the empty and length checks can be forbidden. Each
-    of these gives its distinct substrings of the word lengths present, at most
-    ``MAX_LENGTH`` starts per length, and these are joined with the words. Hits
-    come back by the record's partition and offset, so equal texts do not meet
-    in one task.
+    of these gives its substrings of the shortest word's length, at most
+    ``MAX_LENGTH``. Only where one of them begins like a word are substrings of
+    all word lengths taken and joined with the words. Hits come back by the
+    record's partition and offset, so equal texts do not meet in one task.
     """
     words = blocklist_words(blocked, since)
     sent = F.col("ts") if since else F.lit(None).cast("timestamp_ntz")
@@ -98,11 +98,17 @@ def text_blocklist_validate(messages: DataFrame, blocked: DataFrame, since: str
     # at most MAX_LENGTH distinct lengths matter, so this list is bounded
     lengths = [r["n"] for r in words.select(F.length("word").alias("n"))
                .where(F.col("n") <= MAX_LENGTH).distinct().collect()]
+    shortest, longest = min(lengths, default=MAX_LENGTH + 1), max(lengths, default=0)
     text = F.col("normalized")
-    pieces = [substrings(text, n) for n in lengths]
-    short = normalized.where((text != "") & (utf16_length(text) <= MAX_LENGTH))
-    found = F.array_distinct(F.concat(*pieces)) if pieces else F.array().cast("array<string>")
-    pieces_sent = short.select("partition", "offset", "sent", F.explode(found).alias("piece"))
+    # Spark would move a filter ahead of the normalising, and so do that again for the filter
+    heads = F.when((text != "") & (utf16_length(text) <= MAX_LENGTH), substrings(text, shortest))
+    starts = (normalized.select("partition", "offset", "sent", "normalized", F.posexplode(heads).alias("at", "head"))
+              .select("partition", "offset", "sent", F.xxhash64("head").alias("head"),
+                      F.substring(text, F.col("at") + 1, F.lit(longest)).alias("rest")))
+    # hashes take less room than texts, and the join with whole words below drops what only they have in common
+    likely = starts.join(words.select(F.xxhash64(F.substring("word", 1, shortest)).alias("head")), "head", "left_semi")
+    pieces = F.array(*[F.substring("rest", 1, n) for n in lengths]).cast("array<string>")
+    pieces_sent = likely.select("partition", "offset", "sent", F.explode(pieces).alias("piece"))
     in_force = F.col("since") <= F.col("sent") if since else F.lit(True)
     hits = (pieces_sent.join(words, (F.col("piece") == F.col("word")) & in_force, "left_semi")
             .select("partition", "offset").distinct().withColumn("_hit", F.lit(True)))

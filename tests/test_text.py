@@ -135,3 +135,27 @@ def test_words_apply_from_their_time_on(spark):
     words = spark.createDataFrame([("Spam ", later), ("old", later), ("OLD", day), (" ", day)], "word string, since timestamp_ntz")
     got = ops.text_blocklist_validate(messages, words, "since").collect()
     assert {r["offset"]: r["reason"] for r in got} == {1: None, 2: "forbidden_word", 3: "forbidden_word"}
+
+
+def test_words_that_begin_alike_and_records_that_share_an_offset(spark):
+    day = dt.datetime(2026, 2, 1)
+    # Made-up messages and words.
+    rows = [(1, 0, day, "my cat"), (2, 0, day, "concatenate"), (3, 0, day, "ca"), (4, 0, day, "\U0001F600 catalogue \U0001F600"),
+            (5, 0, day, "catalog"), (5, 0, day, "fine"), (6, None, day, "catalog"), (None, 0, day, "catalog"), (7, 0, None, "catalog"),
+            (8, 0, day, None), (9, 0, day, "x" * 93 + "catalog"), (10, 0, day, "x" * 94 + "catalog"), (11, 0, day, "never")]
+    messages = spark.createDataFrame([(*r[:3], None, r[3]) for r in rows],
+                                     "offset long, partition int, ts timestamp_ntz, key string, value string")
+    words = spark.createDataFrame([("catalog", day), ("catenate", day), ("my cats", day), ("never", None), ("z" * 101, day)],
+                                  "word string, since timestamp_ntz")
+    bad = "forbidden_word"
+    want = [(1, None), (2, bad), (3, None), (4, bad), (5, bad), (5, bad), (6, None), (None, None), (7, None), (8, "empty"),
+            (9, bad), (10, "too_long"), (11, None)]
+    got = ops.text_blocklist_validate(messages, words, "since").collect()
+    assert sorted(((r["offset"], r["reason"]) for r in got), key=str) == sorted(want, key=str)
+
+
+def test_blocklist_normalises_a_text_once_for_matching_and_once_for_the_result(spark):
+    messages = spark.createDataFrame([], TOPIC_SCHEMA)
+    words = spark.createDataFrame([("spam",), ("scams",)], "word string")
+    plan = ops.text_blocklist_validate(messages, words)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 2
