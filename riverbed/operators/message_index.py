message_search: count words within each message, so that only finished rows are shuffled

Symptom: Building the word index shuffled 111 MB for a table of 0.02 GB.
Evidence: Every message's words were shuffled twice, 54 MB to count them and 52 MB to deal them into folders, though a message's words stand in one row.
Fix: Words are counted in their own row; rows are only grouped where an offset comes more than once, which a look at the offsets alone tells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 646 s, shuffle 1.08 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2761 -> 2226 s, shuffle 6.49 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.12 GB, longest task 64 -> 54 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 665 -> 595 s, shuffle 1.08 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -33,14 +33,33 @@ def bucket_of(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def message_words(messages: DataFrame) -> DataFrame:
+    """``offset`` and the ``words`` of each message that has any."""
+    return messages.select("offset", words_of(F.col("value")).alias("words")).where(F.size("words") > 0)
+
+
+def postings(messages: DataFrame) -> DataFrame:
+    """How often each message has each of its words, ``n``, and how many words it has.
+
+    Words are counted within their row. Rows only have to meet where an offset
+    comes more than once: equally long messages that share one count as one.
+    """
+    # In sorted words, copies follow each other: "A A B" has the runs "A A" and "B".
+    runs = F.regexp_extract_all(F.array_join(F.sort_array("words"), " "), F.lit(r"(\S+)(?: \1(?!\S))*"), 0)
+    counted = (message_words(messages).select("offset", F.size("words").cast("long").alias("n_words"), F.explode(runs).alias("run"))
+               .select("offset", F.substring_index("run", " ", 1).alias("word"), "n_words", F.size(F.split("run", " ")).alias("n")))
+    if messages.groupBy("offset").count().where(F.col("count") > 1).isEmpty():
+        return counted
+    return counted.groupBy("offset", "word", "n_words").agg(F.sum("n").cast("int").alias("n"))
+
+
 def write_index(messages: DataFrame, path: str) -> None:
     """Store the words of ``messages``, sorted within each folder, and the number and mean length of messages with words."""
-    words = messages.select("offset", words_of(F.col("value")).alias("words")).where(F.size("words") > 0)
-    counted = (words.select("offset", F.size("words").cast("long").alias("n_words"), F.explode("words").alias("word"))
-               .groupBy("offset", "word", "n_words").agg(F.count("*").cast("int").alias("n")).withColumn("bucket", bucket_of(F.col("word"))))
-    (counted.select("word", "offset", "n", "n_words", "bucket").hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
+    (postings(messages).withColumn("bucket", bucket_of(F.col("word")))
+     .select("word", "offset", "n", "n_words", "bucket").hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
      .write.partitionBy("bucket").parquet(f"{path}/postings"))
-    words.agg(F.count("*").alias("messages"), F.avg(F.size("words")).alias("mean_words")).write.parquet(f"{path}/totals")
+    (message_words(messages).agg(F.count("*").alias("messages"), F.avg(F.size("words")).alias("mean_words"))
+     .write.parquet(f"{path}/totals"))
 
 
 def search(spark: SparkSession, path: str, searches: Sequence[str], matches: int = MATCHES) -> DataFrame:

@@ -40,6 +40,20 @@ def test_a_search_without_known_words_or_messages(spark, tmp_path):
     assert [tuple(r)[:3] for r in message_index.search(spark, f"{tmp_path}/some", ["hello"]).collect()] == [("hello", 1, 1)]
 
 
+def test_words_are_counted_within_messages_and_over_repeated_offsets(spark):
+    # Made-up messages; some share an offset or have none.
+    once = [(1, "b a B ab a A"), (2, None), (3, "ok " * 30_000), (4, "e\u0301 \u00e9 1 11 1 aa a aaa aa"), (5, "x" * 50_000 + " x"), (None, "a a")]
+    for rows in (once, once + [(1, "a b c d e f"), (1, "a"), (2, "a"), (2, "a"), (None, "b a")]):
+        want = Counter()
+        for offset, text_value in rows:
+            words = regex.findall(r"[\p{L}\p{M}\p{Nd}]+", (text_value or "").upper())
+            for word in words:
+                want[offset, word, len(words)] += 1
+        found = message_index.postings(spark.createDataFrame(rows, "offset long, value string"))
+        assert sorted((tuple(r) for r in found.select("offset", "word", "n_words", "n").collect()), key=str) == sorted(((*k, n) for k, n in want.items()), key=str)
+        assert ("Aggregate" in found._jdf.queryExecution().optimizedPlan().toString()) == (rows is not once)
+
+
 def one_change(a, b):
     if len(a) == len(b):
         differ = [k for k in range(len(a)) if a[k] != b[k]]
